@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,31 +122,37 @@ def window_apply(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
 ) -> DataFrame:
-    """Run ``fn`` on all records of each key's window; it returns any number of rows of ``schema``.
+    """Run ``fn`` over whole key windows; it returns any number of rows of ``schema``.
 
-    ``fn`` receives the group's rows with ``window_start`` and ``window_end`` columns added. Each
-    call holds one group in memory, so keep groups to what one task can hold (for example
-    pre-aggregate per key, window and line before applying).
+    Rows get ``window_start`` and ``window_end``, are hash-partitioned by key and window, and are
+    sorted inside each partition. ``fn`` then receives Arrow batches as pandas DataFrames that
+    hold one or more *complete* key windows (a window cut by a batch boundary is carried over to
+    the next call), so it can work on many groups per call, for example with ``groupby``. One
+    call holds at most one batch plus one carried window in memory.
     """
-    framed = df.withColumn("_w", window).withColumn("window_start", F.col("_w.start")).withColumn(
-        "window_end", F.col("_w.end")
-    ).drop("_w")
-    return framed.groupBy(*keys, "window_start").applyInPandas(fn, schema)
-
-
-def keyless_window_counts(df: DataFrame, window: Column, distinct_of: str | None = None) -> DataFrame:
-    """Rows per window over all keys; with ``distinct_of``, also the number of distinct values of that column.
-
-    Grouped by the window alone, Spark still aggregates partially in every task before the
-    shuffle, so this never runs in a single task.
-    """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if distinct_of:
-        aggs.append(F.count_distinct(distinct_of).alias("distinct"))
-    grouped = df.groupBy(window.alias("_w")).agg(*aggs)
-    return grouped.select(F.col("_w.start").alias("window_start"), *[a for a in ["rows", "distinct"][: len(aggs)]])
-
-
-def running_sum_window(keys: Sequence[str], order: Sequence[str]) -> Window:
-    """Rows frame from the start of a key up to the current row, in ``order``."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    framed = (
+        df.withColumn("_w", window)
+        .withColumn("window_start", F.col("_w.start"))
+        .withColumn("window_end", F.col("_w.end"))
+        .drop("_w")
+    )
+    group_cols = [*keys, "window_start"]
+    ordered = framed.repartition(*group_cols).sortWithinPartitions(*group_cols)
+
+    def run(batches):
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch.iloc[-1][group_cols]
+            tail = (batch[group_cols] == last.values).all(axis=1)
+            carry = batch[tail]
+            done = batch[~tail]
+            if not done.empty:
+                yield fn(done.reset_index(drop=True))
+        if carry is not None and not carry.empty:
+            yield fn(carry.reset_index(drop=True))
+
+    return ordered.mapInPandas(run, schema)
