@@ -37,6 +37,8 @@ def _order_number(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return epoch_micros(col, dtype)
+    if not isinstance(dtype, (T.IntegralType, T.DateType)):
+        raise TypeError(f"arrival order column {col!r} must be an integer or a timestamp, not {dtype.simpleString()}")
     return F.col(col).cast("bigint")
 
 

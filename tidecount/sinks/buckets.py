@@ -49,10 +49,20 @@ def with_parts(
     max_bytes: int,
     chunks: int | None = None,
 ) -> DataFrame:
-    """Add ``_bucket`` and ``_part``: the bucket path and the size-bounded part index of each row."""
+    """Add ``_bucket`` and ``_part``: the bucket path and the size-bounded part index of each row.
+
+    Buckets whose whole size fits the bound are one part and skip the running size total; only
+    rows of larger buckets go through it.
+    """
     rows = df.withColumn("_bucket", bucket).withColumn("_bytes", row_bytes.cast("bigint"))
-    totals = running_total(rows, ["_bucket"], order, value="_bytes", out="_upto", chunks=chunks)
-    return totals.withColumn("_part", floor_div(F.col("_upto") - F.col("_bytes"), max_bytes)).drop("_upto", "_bytes")
+    sizes = rows.groupBy("_bucket").agg(F.sum("_bytes").alias("_bucket_bytes"))
+    # One row per bucket; adaptive execution broadcasts it when its measured size is small.
+    sized = rows.join(sizes, on="_bucket", how="inner")
+    small = sized.filter(F.col("_bucket_bytes") <= max_bytes).withColumn("_part", F.lit(0).cast("bigint"))
+    large = sized.filter(F.col("_bucket_bytes") > max_bytes)
+    large = running_total(large, ["_bucket"], order, value="_bytes", out="_upto", chunks=chunks)
+    large = large.withColumn("_part", floor_div(F.col("_upto") - F.col("_bytes"), max_bytes)).drop("_upto")
+    return small.unionByName(large).drop("_bytes", "_bucket_bytes")
 
 
 def stage_and_publish(
