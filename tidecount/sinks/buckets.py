@@ -75,14 +75,19 @@ def stage_and_publish(
     ext: str,
     options: dict[str, str] | None = None,
     prefix: str = "file-part",
+    batch_id: int | None = None,
 ) -> list[str]:
     """Write rows carrying ``_bucket`` and ``_part`` as ``<base>/<bucket>/<prefix>-<part>-<k>.<ext>``.
 
-    Returns the published paths. Fails if ``base`` already exists.
+    Returns the published paths. Fails if ``base`` already exists, unless ``batch_id`` is given:
+    then the archive grows by one micro-batch, whose files are named
+    ``<prefix>-<batch_id>-<part>-<k>`` so that a retried batch overwrites its own files.
     """
     base_path, fs = hadoop_path(spark, base)
-    if fs.exists(base_path):
+    if batch_id is None and fs.exists(base_path):
         raise FileExistsError(base)
+    if batch_id is not None:
+        prefix = f"{prefix}-{batch_id}"
     staging = f"{base.rstrip('/')}.staging-{uuid.uuid4().hex}"
     out = (
         parted.repartition("_bucket", "_part")
@@ -132,6 +137,7 @@ def write_bucketed(
     row_bytes: Column | None = None,
     options: dict[str, str] | None = None,
     ext: str | None = None,
+    batch_id: int | None = None,
 ) -> list[str]:
     """Write ``data_cols`` of ``df`` into a bare bucketed archive under ``base``; return the file paths.
 
@@ -143,4 +149,4 @@ def write_bucketed(
         row_bytes = F.octet_length(F.col(data_cols[0])) + 1
     parted = with_parts(df, bucket, row_bytes, order, max_bytes)
     ext = ext or ("avro" if fmt == "avro" else "txt" if fmt == "text" else fmt)
-    return stage_and_publish(df.sparkSession, parted, data_cols, base, fmt, order, ext, options)
+    return stage_and_publish(df.sparkSession, parted, data_cols, base, fmt, order, ext, options, batch_id=batch_id)
