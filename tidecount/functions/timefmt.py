@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 # an optional '.' with one to three fraction digits, then 'Z' or a +HH:MM / -HH:MM offset.
 ISO_EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{1,2}):(\d{1,2}):(\d{1,2})(\.(\d{1,3}))?(Z|([+-])(\d{2}):(\d{2}))$"
 
-# Canonical UTC text of an instant, e.g. 2017-04-27T01:59:05.000Z.
-ISO_UTC_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
 # Default layout of event-time archive buckets, and of processing-time hour buckets.
 HOUR_BUCKET_PATTERN = "yyyy/MM/dd/HH"
 CLOCK_HOUR_PATTERN = "yyyy-MM-dd--HH"
@@ -27,7 +24,11 @@ CLOCK_HOUR_PATTERN = "yyyy-MM-dd--HH"
 # Pattern letters understood by bucket patterns; every other character is literal.
 PATTERN_FIELDS = ("yyyy", "MM", "dd", "HH", "mm")
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+
 _MICROS = 1_000_000
 
 
@@ -74,17 +75,17 @@ def micros_to_seconds(micros: Column | str) -> Column:
 
 def utc_wall_from_micros(micros: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` holding the UTC wall clock of epoch microseconds."""
-    return F.timestamp_add("MICROSECOND", _col(micros), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", _col(micros), _epoch_ntz())
 
 
 def utc_wall_from_seconds(seconds: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` holding the UTC wall clock of epoch seconds."""
-    return F.timestamp_add("SECOND", _col(seconds), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
 
 
 def ntz_epoch_micros(ts_ntz: Column | str) -> Column:
     """Epoch microseconds of a ``TIMESTAMP_NTZ`` whose wall clock is read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts_ntz))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts_ntz))
 
 
 def epoch_micros(ts: Column | str, data_type: T.DataType) -> Column:
@@ -94,14 +95,36 @@ def epoch_micros(ts: Column | str, data_type: T.DataType) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def _field(ntz: Column, name: str) -> Column:
+    """One zero-padded field of a ``TIMESTAMP_NTZ``; field extraction never consults a time zone."""
+    extract = {"yyyy": (F.year, 4), "MM": (F.month, 2), "dd": (F.dayofmonth, 2), "HH": (F.hour, 2), "mm": (F.minute, 2), "ss": (F.second, 2)}
+    fn, width = extract[name]
+    return F.lpad(fn(ntz).cast("string"), width, "0")
+
+
+def _format_wall(ntz: Column, pattern: str) -> Column:
+    fields = "|".join(re.escape(f) for f in (*PATTERN_FIELDS, "ss"))
+    parts: list[Column] = []
+    pos = 0
+    for m in re.finditer(fields, pattern):
+        if m.start() > pos:
+            parts.append(F.lit(pattern[pos : m.start()]))
+        parts.append(_field(ntz, m.group(0)))
+        pos = m.end()
+    if pos < len(pattern):
+        parts.append(F.lit(pattern[pos:]))
+    return F.concat(*parts) if parts else F.lit("")
+
+
 def iso_utc_from_micros(micros: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` text of epoch microseconds in UTC."""
-    return F.date_format(utc_wall_from_micros(micros), ISO_UTC_MILLIS)
+    millis = F.lpad(F.pmod(floor_div(micros, 1000), F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(_format_wall(utc_wall_from_micros(micros), "yyyy-MM-ddTHH:mm:ss."), millis, F.lit("Z"))
 
 
 def iso_utc_from_seconds(seconds: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.000Z`` text of epoch seconds in UTC."""
-    return F.date_format(utc_wall_from_seconds(seconds), ISO_UTC_MILLIS)
+    return F.concat(_format_wall(utc_wall_from_seconds(seconds), "yyyy-MM-ddTHH:mm:ss"), F.lit(".000Z"))
 
 
 def to_seconds_by_unit(time: Column | str, unit: Column | str) -> Column:
@@ -110,37 +133,14 @@ def to_seconds_by_unit(time: Column | str, unit: Column | str) -> Column:
     return F.when(_col(unit) == F.lit("s"), t).otherwise(floor_div(t, 1000))
 
 
-def spark_datetime_pattern(pattern: str) -> str:
-    """Turn a bucket pattern into a Spark datetime pattern with every literal run quoted.
-
-    ``yyyy``, ``MM``, ``dd``, ``HH`` and ``mm`` are zero-padded UTC fields; every other
-    character, letters included, is copied as is.
-    """
-    fields = "|".join(re.escape(f) for f in PATTERN_FIELDS)
-    out: list[str] = []
-    pos = 0
-    for m in re.finditer(fields, pattern):
-        if m.start() > pos:
-            out.append("'" + pattern[pos : m.start()].replace("'", "''") + "'")
-        out.append(m.group(0))
-        pos = m.end()
-    if pos < len(pattern):
-        out.append("'" + pattern[pos:].replace("'", "''") + "'")
-    return "".join(out)
-
-
 def format_utc_seconds(seconds: Column | str, pattern: str) -> Column:
     """Apply a bucket pattern to epoch seconds in UTC; an empty pattern gives an empty string."""
-    if not pattern:
-        return F.lit("")
-    return F.date_format(utc_wall_from_seconds(seconds), spark_datetime_pattern(pattern))
+    return _format_wall(utc_wall_from_seconds(seconds), pattern)
 
 
 def format_utc_micros(micros: Column | str, pattern: str) -> Column:
     """Apply a bucket pattern to epoch microseconds in UTC."""
-    if not pattern:
-        return F.lit("")
-    return F.date_format(utc_wall_from_micros(micros), spark_datetime_pattern(pattern))
+    return _format_wall(utc_wall_from_micros(micros), pattern)
 
 
 def bucket_path(seconds: Column | str, pattern: str = HOUR_BUCKET_PATTERN, base: str = "") -> Column:
