@@ -69,8 +69,8 @@ def running_total(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str | None = None,
-    out: str = "count",
+    value: str | Sequence[str] | None = None,
+    out: str | Sequence[str] = "count",
     carry: Sequence[str] = (),
     chunk: Column | None = None,
     chunks: int | None = None,
@@ -79,18 +79,24 @@ def running_total(
 
     ``order`` lists the arrival-order columns; rows tied on all of them are counted one after
     the other in an unspecified order, which only matters if tied rows differ. With ``value``
-    None every row counts one. ``carry`` columns are replaced by their values on the key's
-    first row in arrival order. Keys must be non-null. ``chunk`` is an expression on the order
-    columns that never decreases along the order (default: :func:`range_chunk` of the first
-    order column, computed on ``df``).
+    None every row counts one; a list of values (with a list of ``out`` names) gives several
+    running totals in the same pass. ``carry`` columns are replaced by their values on the
+    key's first row in arrival order. Keys must be non-null. ``chunk`` is an expression on the
+    order columns that never decreases along the order (default: :func:`range_chunk` of the
+    first order column, computed on ``df``).
     """
     keys, order, carry = list(keys), list(order), list(carry)
+    values = [value] if value is None or isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    if len(values) != len(outs):
+        raise ValueError("give one output name per value")
     if chunk is None:
         chunk = range_chunk(df, order[0], chunks)
-    v = F.lit(1).cast("bigint") if value is None else F.col(value).cast("bigint")
-    base = df.withColumn("_chunk", chunk).withColumn("_v", v)
+    base = df.withColumn("_chunk", chunk)
+    for i, v in enumerate(values):
+        base = base.withColumn(f"_v{i}", F.lit(1).cast("bigint") if v is None else F.col(v).cast("bigint"))
 
-    chunk_aggs = [F.sum("_v").alias("_chunk_total")]
+    chunk_aggs = [F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(values))]
     if carry:
         first = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_carry_{c}") for c in carry])
         chunk_aggs.append(F.min(first).alias("_first"))
@@ -101,25 +107,36 @@ def running_total(
     offsets = per_chunk.select(
         *keys,
         "_chunk",
-        F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0).cast("bigint")).alias("_offset"),
+        *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0).cast("bigint")).alias(f"_o{i}") for i in range(len(values))],
         *([F.min("_first").over(by_key).alias("_first")] if carry else []),
     )
 
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    if value is None:
-        local = F.row_number().over(inside).cast("bigint")
-    else:
-        local = F.sum("_v").over(inside.rowsBetween(_UNBOUNDED, Window.currentRow))
-    numbered = base.withColumn("_local", local)
-
-    joined = numbered.join(offsets, on=keys + ["_chunk"], how="inner")
-    result = joined.withColumn(out, F.col("_local") + F.col("_offset"))
+    numbered = base
+    for i, v in enumerate(values):
+        if v is None:
+            local = F.row_number().over(inside).cast("bigint")
+        else:
+            local = F.sum(f"_v{i}").over(inside.rowsBetween(_UNBOUNDED, Window.currentRow))
+        numbered = numbered.withColumn(f"_l{i}", local)
+
+    result = numbered.join(offsets, on=keys + ["_chunk"], how="inner")
+    for i, name in enumerate(outs):
+        result = result.withColumn(name, F.col(f"_l{i}") + F.col(f"_o{i}"))
     for c in carry:
         result = result.withColumn(c, F.col(f"_first._carry_{c}"))
-    drop = ["_chunk", "_v", "_local", "_offset"] + (["_first"] if carry else [])
+    drop = ["_chunk"] + [f"_{p}{i}" for i in range(len(values)) for p in "vlo"] + (["_first"] if carry else [])
     return result.drop(*drop)
 
 
+def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting a small side is one cheap job; a side beyond the bound joins by shuffle.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def merge_first(
     df: DataFrame,
     keys: Sequence[str],

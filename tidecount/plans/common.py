@@ -6,20 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.functions.timefmt import iso_event_micros, micros_to_seconds, to_seconds_by_unit
+from tidecount.operators.keyed import sized_broadcast
 from tidecount.sources.tables import read_table
 
-# Largest dimension table this library will broadcast without a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    Counting a dimension table is one cheap job; a table beyond the bound joins by shuffle.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecount.functions.render import pair_text
-from tidecount.operators.keyed import running_total
+from tidecount.operators.keyed import range_chunk, running_total
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.sinks.text import print_lines
 from tidecount.sources.socket import frame_lines
@@ -65,9 +65,10 @@ def socket_running_word_count(spark: SparkSession, folder: str, console: bool =
     Arrival order is the time of the read completing a line, then connection, line and token
     position. Every row is printed as ``(word,count)`` by the task holding it.
     """
-    framed = frame_lines(read_table(spark, folder, "socket_chunks"))
-    toks = explode_tokens(framed, "value", keep=["conn_id", "line_no", "received_at"])
-    counted = running_total(toks, ["word"], ["received_at", "conn_id", "line_no", "pos"])
+    reads = read_table(spark, folder, "socket_chunks")
+    toks = explode_tokens(frame_lines(reads), "value", keep=["conn_id", "line_no", "received_at"])
+    order = ["received_at", "conn_id", "line_no", "pos"]
+    counted = running_total(toks, ["word"], order, chunk=range_chunk(reads, "received_at"))
     out = counted.select("conn_id", "line_no", "pos", "word", "count")
     if console:
         out = out.checkpoint()

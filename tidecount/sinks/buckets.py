@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.functions.timefmt import floor_div
-from tidecount.operators.keyed import running_total
+from tidecount.operators.keyed import running_total, sized_broadcast
 from tidecount.sources.files import AVRO, hadoop_path, list_files
 
 MIB = 1024 * 1024
@@ -51,18 +51,21 @@ def with_parts(
 ) -> DataFrame:
     """Add ``_bucket`` and ``_part``: the bucket path and the size-bounded part index of each row.
 
-    Buckets whose whole size fits the bound are one part and skip the running size total; only
-    rows of larger buckets go through it.
+    One aggregate finds the buckets larger than the bound (at most total size / bound of
+    them). When there are none, every bucket is one part; otherwise only rows of those buckets
+    go through the running size total.
     """
     rows = df.withColumn("_bucket", bucket).withColumn("_bytes", row_bytes.cast("bigint"))
     sizes = rows.groupBy("_bucket").agg(F.sum("_bytes").alias("_bucket_bytes"))
-    # One row per bucket; adaptive execution broadcasts it when its measured size is small.
-    sized = rows.join(sizes, on="_bucket", how="inner")
-    small = sized.filter(F.col("_bucket_bytes") <= max_bytes).withColumn("_part", F.lit(0).cast("bigint"))
-    large = sized.filter(F.col("_bucket_bytes") > max_bytes)
+    big = sizes.filter(F.col("_bucket_bytes") > max_bytes).select("_bucket", F.lit(True).alias("_big"))
+    if big.isEmpty():
+        return rows.withColumn("_part", F.lit(0).cast("bigint")).drop("_bytes")
+    marked = rows.join(sized_broadcast(big), on="_bucket", how="left")
+    small = marked.filter(F.col("_big").isNull()).withColumn("_part", F.lit(0).cast("bigint"))
+    large = marked.filter(F.col("_big").isNotNull())
     large = running_total(large, ["_bucket"], order, value="_bytes", out="_upto", chunks=chunks)
     large = large.withColumn("_part", floor_div(F.col("_upto") - F.col("_bytes"), max_bytes)).drop("_upto")
-    return small.unionByName(large).drop("_bytes", "_bucket_bytes")
+    return small.unionByName(large).drop("_bytes", "_big")
 
 
 def stage_and_publish(
@@ -104,25 +107,33 @@ def stage_and_publish(
 
 
 def publish(spark: SparkSession, staging: str, base: str, ext: str, prefix: str = "file-part") -> list[str]:
-    """Rename staged ``_bucket=<b>/_part=<p>`` files into the bare layout, then drop the staging folder."""
+    """Rename staged ``_bucket=<b>/_part=<p>`` files into the bare layout, then drop the staging folder.
+
+    A target left by an earlier attempt of the same write is replaced, so a retry never
+    leaves two copies of a part.
+    """
     published: list[str] = []
-    jvm = spark.sparkContext._jvm
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     _, fs = hadoop_path(spark, base)
+    made: set[str] = set()
     for path, _size in sorted(list_files(spark, staging)):
         m = _STAGED.search(path)
         if not m:
             continue
         bucket = unquote(m.group(1)).strip("/")
         part, counter = int(m.group(2)), int(m.group(4))
-        target = f"{base.rstrip('/')}/{bucket}/{prefix}-{part:05d}-{counter}.{ext}"
-        dst = jvm.org.apache.hadoop.fs.Path(target)
-        fs.mkdirs(dst.getParent())
-        if fs.exists(dst):
+        folder = f"{base.rstrip('/')}/{bucket}"
+        target = f"{folder}/{prefix}-{part:05d}-{counter}.{ext}"
+        if folder not in made:
+            fs.mkdirs(path_cls(folder))
+            made.add(folder)
+        src, dst = path_cls(path), path_cls(target)
+        if not fs.rename(src, dst):
             fs.delete(dst, False)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(path), dst):
-            raise OSError(f"could not publish {path} as {target}")
+            if not fs.rename(src, dst):
+                raise OSError(f"could not publish {path} as {target}")
         published.append(target)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    fs.delete(path_cls(staging), True)
     return published
 
 

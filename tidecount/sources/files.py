@@ -34,14 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """All files under ``path``, recursively, as (qualified path, length in bytes); metadata only."""
-    p, fs = hadoop_path(spark, path)
-    out: list[tuple[str, int]] = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        out.append((st.getPath().toString(), int(st.getLen())))
-    return out
+    """All visible files under ``path``, recursively, as (qualified path, length in bytes).
+
+    Spark lists them (file contents are not read); the driver receives one row per file, so
+    this costs one round trip however many files there are.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length")
+    )
+    return [(r.path, int(r.length)) for r in listing.collect()]
 
 
 def _tag_rows(df: DataFrame) -> DataFrame:

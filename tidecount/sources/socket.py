@@ -50,8 +50,10 @@ def frame_lines(
     ).withColumn("breaks", (F.size("parts") - 1).cast("bigint"))
     reads = reads.withColumn("has_break", (F.col("breaks") > 0).cast("bigint"))
 
-    counted = running_total(reads, ["conn_id"], ["chunk_no"], value="breaks", out="_breaks_incl", chunks=chunks_per_key)
-    counted = running_total(counted, ["conn_id"], ["chunk_no"], value="has_break", out="_seg_incl", chunks=chunks_per_key)
+    counted = running_total(
+        reads, ["conn_id"], ["chunk_no"], value=["breaks", "has_break"], out=["_breaks_incl", "_seg_incl"],
+        chunks=chunks_per_key,
+    )
     counted = counted.withColumn("breaks_before", F.col("_breaks_incl") - F.col("breaks")).withColumn(
         "seg", F.col("_seg_incl") - F.col("has_break")
     )
