@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 # an optional '.' with one to three fraction digits, then 'Z' or a +HH:MM / -HH:MM offset.
 ISO_EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{1,2}):(\d{1,2}):(\d{1,2})(\.(\d{1,3}))?(Z|([+-])(\d{2}):(\d{2}))$"
 
+# The same shape as a datetime pattern: one- or two-digit time fields, optional fraction, offset.
+ISO_EVENT_TIME_FORMAT = "yyyy-MM-dd'T'H:m:s[.SSS]XXX"
+
 # Default layout of event-time archive buckets, and of processing-time hour buckets.
 HOUR_BUCKET_PATTERN = "yyyy/MM/dd/HH"
 CLOCK_HOUR_PATTERN = "yyyy-MM-dd--HH"
@@ -45,27 +48,14 @@ def floor_div(c: Column | str, n: int) -> Column:
 def iso_event_micros(text: Column | str) -> Column:
     """Epoch microseconds of a strict ISO event-time text, or null when it does not parse.
 
-    The offset is applied, a fraction of one or two digits means tenths or hundredths, and an
-    impossible date or time (31 June, hour 25, second 60, offset beyond 18 hours) gives null.
+    The text must match :data:`ISO_EVENT_TIME` exactly (one regex test); a strict datetime
+    parse then applies the offset, reads a fraction of one or two digits as tenths or
+    hundredths, and rejects impossible dates and times (31 June, hour 25, second 60, offsets
+    beyond 18 hours). The offset is always explicit, so the session time zone plays no part.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_EVENT_TIME, i)
-
-    def num(i: int) -> Column:
-        return part(i).try_cast("int")
-
-    ok = t.rlike(ISO_EVENT_TIME)
-    second = num(6)
-    frac_micros = F.rpad(part(8), 6, "0").try_cast("bigint")
-    off_h, off_m = num(11), num(12)
-    sign = F.when(part(10) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_s = F.when(part(9) == F.lit("Z"), F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
-    offset_ok = (part(9) == F.lit("Z")) | ((off_m < 60) & ((off_h * 60 + off_m) <= 18 * 60))
-    local = F.try_make_timestamp(num(1), num(2), num(3), num(4), num(5), second, F.lit("UTC"))
-    micros = F.unix_micros(local) + frac_micros - offset_s.cast("bigint") * _MICROS
-    return F.when(ok & (second < 60) & offset_ok, micros)
+    parsed = F.try_to_timestamp(t, F.lit(ISO_EVENT_TIME_FORMAT))
+    return F.when(t.rlike(ISO_EVENT_TIME), F.unix_micros(parsed))
 
 
 def micros_to_seconds(micros: Column | str) -> Column:

@@ -25,11 +25,11 @@ from tidecount.functions.timefmt import (
     ntz_epoch_micros,
 )
 from tidecount.functions.tokens import tokens
-from tidecount.operators.keyed import range_chunk, running_total
+from tidecount.operators.keyed import running_total
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.operators.validate import split_valid
 from tidecount.plans import eventtime
-from tidecount.plans.common import lines, records_in_seconds, timed_lines, valid_archive_records
+from tidecount.plans.common import line_chunk, lines, records_in_seconds, timed_lines, valid_archive_records
 from tidecount.scratch import fresh_path
 from tidecount.sinks import avro as avro_sink
 from tidecount.sinks.buckets import PART_BYTES_DEFAULT, PART_BYTES_PROCESSING_TIME, write_bucketed
@@ -299,9 +299,8 @@ def fan_out_write(spark: SparkSession, folder: str, console: bool = True) -> Dat
 
 def _running_lines(spark: SparkSession, folder: str, render) -> DataFrame:
     """Running word counts in arrival order with their rendered text ``line`` and ``received_at``; checkpointed."""
-    feed = lines(spark, folder)
-    toks = explode_tokens(feed, "value", keep=["line_id", "received_at"])
-    counted = running_total(toks, ["word"], ["line_id", "pos"], chunk=range_chunk(feed, "line_id"))
+    toks = explode_tokens(lines(spark, folder), "value", keep=["line_id", "received_at"])
+    counted = running_total(toks, ["word"], ["line_id", "pos"], chunk=line_chunk(spark, folder))
     return counted.withColumn("line", render(F.col("word"), F.col("count"))).checkpoint()
 
 
@@ -366,10 +365,9 @@ def timed_running_count_hourly_avro(spark: SparkSession, folder: str, console: b
 
     Within a bucket each (word, time) shows counts 1, 2, 3... in file order.
     """
-    feed = lines(spark, folder)
     timed = timed_lines(spark, folder, "line_id", "value").filter(F.col("time").isNotNull())
     toks = explode_tokens(timed, "value", keep=["line_id", "time"])
-    counted = running_total(toks, ["word", "time"], ["line_id", "pos"], chunk=range_chunk(feed, "line_id"))
+    counted = running_total(toks, ["word", "time"], ["line_id", "pos"], chunk=line_chunk(spark, folder))
     recs = counted.select(
         "line_id", "pos", "word", F.col("count").cast("int").alias("count"), "time", iso_utc_from_seconds("time").alias("dt")
     ).checkpoint()

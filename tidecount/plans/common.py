@@ -6,11 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.functions.timefmt import iso_event_micros, micros_to_seconds, to_seconds_by_unit
-from tidecount.operators.keyed import sized_broadcast
-from tidecount.sources.tables import read_table
+from tidecount.operators.keyed import range_chunk, sized_broadcast
+from tidecount.sources.tables import read_table, spread
+
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    """The line feed, spread over the cluster's cores when its scan is narrow."""
+    return spread(read_table(spark, folder, "text_lines"), "line_id")
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document corpus, spread over the cluster's cores when its scan is narrow."""
+    return spread(read_table(spark, folder, "documents"), "doc_id")
+
+
+def line_chunk(spark: SparkSession, folder: str):
+    """Arrival-order ranges of ``line_id``, placed from the raw table (one narrow min/max scan)."""
+    return range_chunk(read_table(spark, folder, "text_lines"), "line_id")
+
+
+def record_chunk(spark: SparkSession, folder: str):
+    """Arrival-order ranges of ``seq`` for ``timed_counts``, placed from the raw table."""
+    return range_chunk(read_table(spark, folder, "timed_counts"), "seq")
+
+
+def records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive-bound records, spread over the cluster's cores when their scan is narrow."""
+    return spread(read_table(spark, folder, "timed_counts"), "seq")
 
 
 def timed_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
@@ -22,9 +44,9 @@ def timed_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 def records_in_seconds(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """``timed_counts`` joined to its source's time unit, with ``seconds`` (event time in epoch seconds)."""
-    records = read_table(spark, folder, "timed_counts")
+    recs = records(spark, folder)
     sources = sized_broadcast(read_table(spark, folder, "line_sources").select("source_id", "time_unit"))
-    joined = records.join(sources, on="source_id", how="left")
+    joined = recs.join(sources, on="source_id", how="left")
     return joined.select(*cols, to_seconds_by_unit(F.col("time"), F.col("time_unit")).alias("seconds"))
 
 

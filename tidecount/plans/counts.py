@@ -15,7 +15,7 @@ from tidecount.functions.timefmt import floor_div
 from tidecount.functions.tokens import tokens
 from tidecount.operators.keyed import grouped_sum, range_chunk, running_total
 from tidecount.operators.tokenize import explode_tokens
-from tidecount.plans.common import lines
+from tidecount.plans.common import documents, line_chunk, lines
 from tidecount.sinks.text import print_lines
 from tidecount.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word histogram of the document corpus (``documents.text``)."""
-    words = read_table(spark, folder, "documents").select(F.explode(tokens("text")).alias("word"))
+    words = documents(spark, folder).select(F.explode(tokens("text")).alias("word"))
     return grouped_sum(words, ["word"])
 
 
@@ -135,25 +135,24 @@ def word_histogram(spark: SparkSession, folder: str, console: bool = True) -> Da
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """For each token in arrival order, the running total of its word: ``line_id``, ``pos``, ``word``, ``count``."""
-    feed = lines(spark, folder)
-    toks = explode_tokens(feed, "value", keep=["line_id"])
-    counted = running_total(toks, ["word"], ["line_id", "pos"], chunk=range_chunk(feed, "line_id"))
+    toks = explode_tokens(lines(spark, folder), "value", keep=["line_id"])
+    counted = running_total(toks, ["word"], ["line_id", "pos"], chunk=line_chunk(spark, folder))
     return counted.select("line_id", "pos", "word", "count")
 
 
 def per_source_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word totals kept separately per source: ``line_id``, ``pos``, ``source_id``, ``word``, ``count``."""
-    feed = lines(spark, folder)
-    toks = explode_tokens(feed, "value", keep=["line_id", "source_id"])
-    counted = running_total(toks, ["source_id", "word"], ["line_id", "pos"], chunk=range_chunk(feed, "line_id"))
+    toks = explode_tokens(lines(spark, folder), "value", keep=["line_id", "source_id"])
+    counted = running_total(toks, ["source_id", "word"], ["line_id", "pos"], chunk=line_chunk(spark, folder))
     return counted.select("line_id", "pos", "source_id", "word", "count")
 
 
 def document_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of each word over the corpus in (``doc_id``, position) order."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     toks = explode_tokens(docs, "text", keep=["doc_id"])
-    counted = running_total(toks, ["word"], ["doc_id", "pos"], chunk=range_chunk(docs, "doc_id"))
+    chunk = range_chunk(read_table(spark, folder, "documents"), "doc_id")
+    counted = running_total(toks, ["word"], ["doc_id", "pos"], chunk=chunk)
     return counted.select("doc_id", "pos", "word", "count")
 
 

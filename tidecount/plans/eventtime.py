@@ -19,10 +19,9 @@ from tidecount.functions.timefmt import (
     iso_utc_from_seconds,
     micros_to_seconds,
 )
-from tidecount.operators.keyed import range_chunk
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.operators.watermark import DAY, HOUR, is_late, replay_watermark
-from tidecount.plans.common import lines, records_in_seconds, timed_lines
+from tidecount.plans.common import line_chunk, lines, record_chunk, records_in_seconds, timed_lines
 
 # Parsing of producer time text in DuckDB: the same strict pattern, with impossible dates and
 # times rejected by a strict parse of the zero-padded fields.
@@ -149,9 +148,8 @@ GROUP BY 1, 2
 
 def _watermarked_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Lines with ``time`` and the replayed one-hour ``watermark`` in ``line_id`` order."""
-    feed = lines(spark, folder)
     timed = timed_lines(spark, folder, "line_id", *cols)
-    return replay_watermark(timed, "time", "line_id", HOUR, chunk=range_chunk(feed, "line_id"))
+    return replay_watermark(timed, "time", "line_id", HOUR, chunk=line_chunk(spark, folder))
 
 
 def parse_sent_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +244,7 @@ def daily_record_totals_late_drop(spark: SparkSession, folder: str) -> DataFrame
     recs = records_in_seconds(spark, folder, "seq", "word", "count", "time").filter(
         F.col("word").isNotNull() & F.col("count").isNotNull() & F.col("time").isNotNull()
     )
-    wm = replay_watermark(recs, "seconds", "seq", HOUR)
+    wm = replay_watermark(recs, "seconds", "seq", HOUR, chunk=record_chunk(spark, folder))
     on_time = wm.filter(~is_late("seconds", "watermark", DAY))
     day = F.timestamp_seconds(floor_div("seconds", DAY) * DAY)
     return on_time.groupBy("word", day.alias("window_start")).agg(

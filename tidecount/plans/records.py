@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidecount.functions.render import json_text, named_text, pair_text
 from tidecount.operators.keyed import merge_first, running_total
 from tidecount.operators.validate import with_validity
-from tidecount.sources.tables import read_table
+from tidecount.plans.common import record_chunk, records
 
 RECORD_TEXT_FORMS_SQL = """
 SELECT seq,
@@ -46,10 +46,6 @@ FROM timed_counts
 ARCHIVE_FIELD_ORDER = ("word", "count", "time", "dt")
 
 
-def records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "timed_counts")
-
-
 def record_text_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Each record as ``(word,count)``, ``WordCount(word,count)`` and a compact JSON object."""
     recs = records(spark, folder)
@@ -72,7 +68,10 @@ def running_count_by_word_and_time(spark: SparkSession, folder: str) -> DataFram
     recs = records(spark, folder).filter(
         F.col("word").isNotNull() & F.col("time").isNotNull() & F.col("count").isNotNull()
     )
-    run = running_total(recs, ["word", "time"], ["seq"], value="count", out="_total", carry=["dt", "source_id"])
+    run = running_total(
+        recs, ["word", "time"], ["seq"], value="count", out="_total", carry=["dt", "source_id"],
+        chunk=record_chunk(spark, folder),
+    )
     return run.select("seq", "word", "time", F.col("_total").alias("count"), "dt", "source_id")
 
 

@@ -15,8 +15,8 @@ from tidecount.functions.timefmt import epoch_micros, floor_div
 from tidecount.functions.tokens import tokens
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.operators import windows as W
-from tidecount.operators.windows import event_window, window_counts
-from tidecount.plans.common import lines, records_in_seconds, timed_lines
+from tidecount.operators.windows import EventWindows, window_counts
+from tidecount.plans.common import lines, record_chunk, records_in_seconds, timed_lines
 from tidecount.plans.eventtime import PARSED_LINES_CTE, RECORD_SECONDS_CTE
 from tidecount.sources.tables import read_table
 
@@ -107,21 +107,22 @@ def clock_tumbling_count(spark: SparkSession, folder: str, size: int = 1) -> Dat
     """Per-word token counts in tumbling processing-time windows of ``size`` seconds (clock: ``received_at``)."""
     feed = lines(spark, folder)
     toks = feed.select("received_at", F.explode(tokens("value")).alias("word"))
-    counted = window_counts(toks, ["word"], F.window("received_at", f"{size} seconds"))
+    seconds = floor_div(F.unix_micros("received_at"), 1_000_000)
+    counted = window_counts(toks, ["word"], EventWindows(seconds, size))
     return counted.select("word", "window_start", "window_end", "count")
 
 
 def offset_tumbling_count(spark: SparkSession, folder: str, size: int = 3, offset: int = 0) -> DataFrame:
     """Per-word event-time tumbling counts; windows start at ``k * size + offset`` (offset taken modulo size)."""
     toks = _timed_tokens(spark, folder)
-    counted = window_counts(toks, ["word"], event_window("time", size, offset=offset))
+    counted = window_counts(toks, ["word"], EventWindows("time", size, offset=offset))
     return counted.select("word", "window_start", "count")
 
 
 def sliding_window_count(spark: SparkSession, folder: str, size: int = 3600, slide: int = 1800) -> DataFrame:
     """Per-word token counts in sliding event-time windows; each token falls in ``size / slide`` windows."""
     toks = _timed_tokens(spark, folder)
-    counted = window_counts(toks, ["word"], event_window("time", size, slide))
+    counted = window_counts(toks, ["word"], EventWindows("time", size, slide))
     return counted.select("word", "window_start", "count")
 
 
@@ -141,25 +142,27 @@ def window_all_count(spark: SparkSession, folder: str, size: int = 3600) -> Data
 
 def window_report(spark: SparkSession, folder: str, size: int = 3) -> DataFrame:
     """Per word and event-time window: token count and ``Window TimeWindow{start=S, end=E} count: N``."""
-    return W.window_report(_timed_tokens(spark, folder), ["word"], event_window("time", size))
+    return W.window_report(_timed_tokens(spark, folder), ["word"], EventWindows("time", size))
 
 
 def window_min_max(spark: SparkSession, folder: str, size: int = 3600) -> DataFrame:
     """Smallest and largest record count, and the number of records, per word and event-time window."""
     recs = _valid_records(spark, folder)
-    return W.window_min_max(recs, ["word"], event_window("seconds", size), "count")
+    return W.window_min_max(recs, ["word"], EventWindows("seconds", size), "count")
 
 
 def window_reduce(spark: SparkSession, folder: str, size: int = 3) -> DataFrame:
     """Records of a word merged per event-time window: 64-bit count sum, ``time`` and ``dt`` of the first record."""
     recs = _valid_records(spark, folder)
-    return W.window_reduce(recs, ["word"], event_window("seconds", size), "count", "seq", ["time", "dt"])
+    return W.window_reduce(recs, ["word"], EventWindows("seconds", size), "count", "seq", ["time", "dt"])
 
 
 def window_fold(spark: SparkSession, folder: str, size: int = 3600, init: str = "") -> DataFrame:
     """Each word's records in a window folded in ``seq`` order into ``init`` + ``,count`` per record."""
     recs = _valid_records(spark, folder)
-    return W.window_fold_text(recs, ["word"], event_window("seconds", size), F.col("count"), "seq", init=init)
+    return W.window_fold_text(
+        recs, ["word"], EventWindows("seconds", size), F.col("count"), "seq", init=init, chunk=record_chunk(spark, folder)
+    )
 
 
 def _line_summary(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -184,7 +187,7 @@ def window_apply(spark: SparkSession, folder: str, size: int = 3600) -> DataFram
     toks = _timed_tokens(spark, folder)
     per_line = toks.groupBy("word", "line_id", "time").agg(F.count(F.lit(1)).alias("tokens"))
     schema = "word string, window_start timestamp, lines bigint, tokens bigint, max_per_line bigint, first_line_id bigint"
-    return W.window_apply(per_line, ["word"], event_window("time", size), _line_summary, schema)
+    return W.window_apply(per_line, ["word"], EventWindows("time", size), _line_summary, schema)
 
 
 def event_hourly_value_sum(spark: SparkSession, folder: str, key: str = "event_type", value: str = "value") -> DataFrame:

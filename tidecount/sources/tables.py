@@ -13,6 +13,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan has fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks, and per-row work such as
+    tokenizing long texts would then run there alone. Large inputs already scan in many tasks
+    and are returned unchanged, so they pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def literal_lines(spark: SparkSession, lines: list[str], order: str = "seq", value: str = "value") -> DataFrame:
     """A small bounded dataset of given text lines, with their 0-based position as the order column."""
     return spark.createDataFrame([(i, v) for i, v in enumerate(lines)], f"{order} bigint, {value} string")
