@@ -41,6 +41,22 @@ WITH_SQL = [
     (windows.event_hourly_value_sum, windows.EVENT_HOURLY_VALUE_SUM_SQL),
     (socket_lines.socket_line_framing, socket_lines.SOCKET_LINE_FRAMING_SQL),
     (socket_lines.socket_running_word_count, socket_lines.SOCKET_RUNNING_WORD_COUNT_SQL),
+    (archives.avro_export, archives.AVRO_EXPORT_SQL),
+    (archives.avro_codec_export, archives.AVRO_CODEC_EXPORT_SQL),
+    (archives.avro_round_trip, archives.AVRO_ROUND_TRIP_SQL),
+    (archives.event_hour_avro_buckets, archives.EVENT_HOUR_AVRO_BUCKETS_SQL),
+    (archives.bare_layout_avro_buckets, archives.BARE_LAYOUT_AVRO_BUCKETS_SQL),
+    (archives.avro_time_range_scan, archives.AVRO_TIME_RANGE_SCAN_SQL),
+    (archives.text_round_trip, archives.TEXT_ROUND_TRIP_SQL),
+    (archives.running_count_text_export, archives.RUNNING_COUNT_TEXT_EXPORT_SQL),
+    (archives.named_record_running_count, archives.NAMED_RECORD_RUNNING_COUNT_SQL),
+    (archives.running_count_clock_buckets, archives.RUNNING_COUNT_CLOCK_BUCKETS_SQL),
+    (archives.running_count_two_hourly_archives, archives.RUNNING_COUNT_TWO_HOURLY_ARCHIVES_SQL),
+    (archives.per_second_count_clock_buckets, archives.PER_SECOND_COUNT_CLOCK_BUCKETS_SQL),
+    (archives.fan_out_write, archives.FAN_OUT_WRITE_SQL),
+    (archives.hourly_word_count_avro_archive, archives.HOURLY_WORD_COUNT_AVRO_ARCHIVE_SQL),
+    (archives.timed_running_count_hourly_avro, archives.TIMED_RUNNING_COUNT_HOURLY_AVRO_SQL),
+    (archives.watermarked_daily_count_archives, archives.WATERMARKED_DAILY_COUNT_ARCHIVES_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ def _chunks(spark, rows):
 
 
 def test_framing(spark):
+    # Made-up socket reads: line breaks inside and across reads, a CR LF split between reads,
+    # an empty read, a closed connection with a final unterminated line, and one never closed.
     rows = [
         (1, 0, "hel", False),
         (2, 0, "open a\nopen tail", False),

@@ -410,3 +410,124 @@ def watermarked_daily_count_archives(spark: SparkSession, folder: str, console:
         )
         out = back if out is None else out.unionByName(back)
     return out
+
+
+# DuckDB statements for the archives' read-back rows.
+VALID_RECORDS_CTE = """
+r AS (
+  SELECT t.*, CASE WHEN s.time_unit = 's' THEN t.time ELSE CAST(floor(t.time / 1000) AS BIGINT) END AS secs
+  FROM timed_counts t LEFT JOIN line_sources s USING (source_id)
+), v AS (
+  SELECT * FROM r WHERE word IS NOT NULL AND count IS NOT NULL AND time IS NOT NULL AND dt IS NOT NULL
+)"""
+
+AVRO_EXPORT_SQL = f"WITH {VALID_RECORDS_CTE} SELECT word, count, secs AS time, dt FROM v"
+
+AVRO_CODEC_EXPORT_SQL = AVRO_EXPORT_SQL
+
+AVRO_ROUND_TRIP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY seq) - 1 AS BIGINT) AS pos, word, count, time, dt
+FROM timed_counts WHERE word IS NOT NULL AND count IS NOT NULL AND time IS NOT NULL AND dt IS NOT NULL
+"""
+
+EVENT_HOUR_AVRO_BUCKETS_SQL = f"""
+WITH {VALID_RECORDS_CTE}, b AS (SELECT *, strftime(make_timestamp(secs * 1000000), '%Y/%m/%d/%H') AS bucket FROM v)
+SELECT bucket, CAST(row_number() OVER (PARTITION BY bucket ORDER BY seq) - 1 AS BIGINT) AS pos,
+       word, count, secs AS time, dt
+FROM b
+"""
+
+BARE_LAYOUT_AVRO_BUCKETS_SQL = f"""
+WITH {VALID_RECORDS_CTE}
+SELECT strftime(make_timestamp(secs * 1000000), '%Y/%m/%d/%H') || '/file-part-00000-0.avro' AS path,
+       CAST(count(*) AS BIGINT) AS records
+FROM v GROUP BY 1
+"""
+
+AVRO_TIME_RANGE_SCAN_SQL = f"""
+WITH {VALID_RECORDS_CTE}
+SELECT strftime(make_timestamp(secs * 1000000), '%Y/%m/%d/%H') AS bucket, word, count, secs AS time, dt
+FROM v WHERE secs >= epoch(TIMESTAMPTZ '2025-06-03 00:00:00+00') AND secs < epoch(TIMESTAMPTZ '2025-06-04 12:00:00+00')
+"""
+
+TEXT_ROUND_TRIP_SQL = r"""
+SELECT unnest(string_split_regex(CASE WHEN regexp_matches(value, '(\r\n|\n|\r)$')
+                                      THEN regexp_replace(value, '(\r\n|\n|\r)$', '') ELSE value END,
+                                 '\r\n|\n|\r')) AS line
+FROM text_lines WHERE value IS NOT NULL
+"""
+
+CSV_EXPORT_SQL = "SELECT line_id, source_id, received_at, value FROM text_lines"
+
+RUNNING_TOKENS_CTE = """
+t AS (
+  SELECT line_id, received_at, CAST(generate_subscripts(w, 1) - 1 AS BIGINT) AS pos, unnest(w) AS word
+  FROM (SELECT line_id, received_at, regexp_extract_all(lower(value), '[A-Za-z0-9_]+') AS w FROM text_lines)
+), c AS (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS n FROM t
+)"""
+
+RUNNING_COUNT_TEXT_EXPORT_SQL = f"WITH {RUNNING_TOKENS_CTE} SELECT '(' || word || ',' || n || ')' AS line FROM c"
+
+NAMED_RECORD_RUNNING_COUNT_SQL = f"WITH {RUNNING_TOKENS_CTE} SELECT 'WordCount(' || word || ',' || n || ')' AS line FROM c"
+
+RUNNING_COUNT_CLOCK_BUCKETS_SQL = f"""
+WITH {RUNNING_TOKENS_CTE}
+SELECT strftime(received_at, '%Y-%m-%d--%H') AS bucket, '(' || word || ',' || n || ')' AS line FROM c
+"""
+
+RUNNING_COUNT_TWO_HOURLY_ARCHIVES_SQL = f"""
+WITH {RUNNING_TOKENS_CTE}, one AS (
+  SELECT strftime(received_at, '%Y/%m/%d/%H') AS bucket, '(' || word || ',' || n || ')' AS line FROM c
+)
+SELECT 1 AS target, bucket, line FROM one UNION ALL SELECT 2 AS target, bucket, line FROM one
+"""
+
+PER_SECOND_COUNT_CLOCK_BUCKETS_SQL = """
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d--%H') AS bucket, '(' || word || ',' || count(*) || ')' AS line
+FROM (SELECT CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) AS s,
+             unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word FROM text_lines)
+GROUP BY s, word
+"""
+
+FAN_OUT_WRITE_SQL = f"""
+WITH {VALID_RECORDS_CTE}, h AS (
+  SELECT word, to_timestamp(floor(secs / 3600) * 3600) AS window_start, CAST(sum(count) AS BIGINT) AS count
+  FROM v GROUP BY 1, 2
+)
+SELECT 1 AS target, * FROM h UNION ALL SELECT 2 AS target, * FROM h
+"""
+
+HOURLY_WORD_COUNT_AVRO_ARCHIVE_SQL = f"""
+WITH {eventtime.PARSED_LINES_CTE}, h AS (
+  SELECT word, CAST(floor(time / 3600) * 3600 AS BIGINT) AS hour, CAST(count(*) AS INTEGER) AS count
+  FROM (SELECT time, unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word FROM timed WHERE time IS NOT NULL)
+  GROUP BY 1, 2
+)
+SELECT strftime(make_timestamp(hour * 1000000), '%Y/%m/%d/%H') AS bucket, word, count, hour AS time,
+       strftime(make_timestamp(hour * 1000000), '%Y-%m-%dT%H:%M:%S') || '.000Z' AS dt
+FROM h
+"""
+
+TIMED_RUNNING_COUNT_HOURLY_AVRO_SQL = f"""
+WITH {eventtime.PARSED_LINES_CTE}, t AS (
+  SELECT line_id, time, CAST(generate_subscripts(w, 1) - 1 AS BIGINT) AS pos, unnest(w) AS word
+  FROM (SELECT line_id, time, regexp_extract_all(lower(value), '[A-Za-z0-9_]+') AS w FROM timed WHERE time IS NOT NULL)
+)
+SELECT strftime(make_timestamp(time * 1000000), '%Y/%m/%d/%H') AS bucket, word, time,
+       CAST(row_number() OVER (PARTITION BY word, time ORDER BY line_id, pos) AS INTEGER) AS count,
+       strftime(make_timestamp(time * 1000000), '%Y-%m-%dT%H:%M:%S') || '.000Z' AS dt
+FROM t
+"""
+
+WATERMARKED_DAILY_COUNT_ARCHIVES_SQL = f"""
+WITH {eventtime.ON_TIME_TOKENS_CTE}, k AS (
+  SELECT word, time, CAST(count(*) AS BIGINT) AS count FROM tok GROUP BY word, time
+), one AS (
+  SELECT strftime(make_timestamp(time * 1000000), '%Y/%m/%d/%H') AS bucket, word, time, count,
+         'WordCountWithTime(' || word || ',' || count || ',' || time || ','
+           || strftime(make_timestamp(time * 1000000), '%Y-%m-%dT%H:%M:%S') || '.000Z)' AS line
+  FROM k
+)
+SELECT 1 AS target, * FROM one UNION ALL SELECT 2 AS target, * FROM one
+"""

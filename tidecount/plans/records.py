@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tidecount.functions.render import json_text, named_text, pair_text
 from tidecount.operators.keyed import merge_first, running_total
-from tidecount.operators.validate import with_validity
+from tidecount.operators.validate import split_valid, with_validity
 from tidecount.plans.common import record_chunk, records
+from tidecount.scratch import fresh_path
+from tidecount.sinks import avro as avro_sink
 
 RECORD_TEXT_FORMS_SQL = """
 SELECT seq,
@@ -75,7 +77,17 @@ def running_count_by_word_and_time(spark: SparkSession, folder: str) -> DataFram
     return run.select("seq", "word", "time", F.col("_total").alias("count"), "dt", "source_id")
 
 
-def validate_timed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record (``seq``): whether it fits the archive's required schema, else its first null field."""
-    checked = with_validity(records(spark, folder), ARCHIVE_FIELD_ORDER)
+def validate_timed_records(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Per record (``seq``): whether it fits the archive's required schema, else its first null field.
+
+    Valid records are written to an Avro archive with the required schema and invalid ones,
+    unchanged, to a Parquet quarantine beside it (``archive`` defaults to a fresh folder).
+    ``dt`` is free text and is not judged.
+    """
+    recs = records(spark, folder)
+    good, bad = split_valid(recs, ARCHIVE_FIELD_ORDER)
+    archive = archive or fresh_path(spark, "validated-archive")
+    avro_sink.write_avro(avro_sink.archive_records(good.sortWithinPartitions("seq")), archive)
+    bad.write.mode("errorifexists").parquet(f"{archive}.quarantine")
+    checked = with_validity(recs, ARCHIVE_FIELD_ORDER)
     return checked.dropDuplicates(["seq"]).select("seq", "valid", "reason")

@@ -20,8 +20,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     tokenizing long texts would then run there alone. Large inputs already scan in many tasks
     and are returned unchanged, so they pay no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if scanned >= target:
         return df
     return df.repartition(target, key)
 
