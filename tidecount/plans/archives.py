@@ -297,11 +297,16 @@ def fan_out_write(spark: SparkSession, folder: str, console: bool = True) -> Dat
     return text_rows.unionByName(avro_rows)
 
 
-def _running_lines(spark: SparkSession, folder: str, render) -> DataFrame:
-    """Running word counts in arrival order with their rendered text ``line`` and ``received_at``; checkpointed."""
+def _running_lines(spark: SparkSession, folder: str, render, reused: bool) -> DataFrame:
+    """Running word counts in arrival order with their rendered text ``line`` and ``received_at``.
+
+    When the result feeds more than one target (``reused``), it is checkpointed once so that
+    no target recomputes it.
+    """
     toks = explode_tokens(lines(spark, folder), "value", keep=["line_id", "received_at"])
     counted = running_total(toks, ["word"], ["line_id", "pos"], chunk=line_chunk(spark, folder))
-    return counted.withColumn("line", render(F.col("word"), F.col("count"))).checkpoint()
+    out = counted.withColumn("line", render(F.col("word"), F.col("count")))
+    return out.checkpoint() if reused else out
 
 
 def _export_lines(spark: SparkSession, counted: DataFrame, name: str, console: bool) -> DataFrame:
@@ -314,17 +319,17 @@ def _export_lines(spark: SparkSession, counted: DataFrame, name: str, console: b
 
 def running_count_text_export(spark: SparkSession, folder: str, console: bool = True) -> DataFrame:
     """Running word counts as ``(word,n)`` lines written to a new folder, printed, and read back as ``line``."""
-    return _export_lines(spark, _running_lines(spark, folder, pair_text), "running-count-text", console)
+    return _export_lines(spark, _running_lines(spark, folder, pair_text, console), "running-count-text", console)
 
 
 def named_record_running_count(spark: SparkSession, folder: str, console: bool = True) -> DataFrame:
     """Running word counts as ``WordCount(word,n)`` lines written to a new folder, printed, and read back."""
-    return _export_lines(spark, _running_lines(spark, folder, named_text), "named-record-running", console)
+    return _export_lines(spark, _running_lines(spark, folder, named_text, console), "named-record-running", console)
 
 
 def running_count_clock_buckets(spark: SparkSession, folder: str, console: bool = True) -> DataFrame:
     """Running ``(word,n)`` lines in ``yyyy-MM-dd--HH`` processing-time buckets of ``received_at``, parts rolled at 400 MiB."""
-    counted = _running_lines(spark, folder, pair_text)
+    counted = _running_lines(spark, folder, pair_text, console)
     if console:
         print_lines(counted, "line")
     base = fresh_path(spark, "running-clock-buckets")
@@ -335,7 +340,7 @@ def running_count_clock_buckets(spark: SparkSession, folder: str, console: bool
 
 def running_count_two_hourly_archives(spark: SparkSession, folder: str, console: bool = True) -> DataFrame:
     """Running ``(word,n)`` lines computed once, printed, and written to two hourly ``yyyy/MM/dd/HH`` archives."""
-    counted = _running_lines(spark, folder, pair_text)
+    counted = _running_lines(spark, folder, pair_text, reused=True)
     if console:
         print_lines(counted, "line")
     bucket = format_utc_seconds(F.unix_seconds("received_at"), HOUR_BUCKET_PATTERN)

@@ -24,7 +24,7 @@ FROM timed_counts
 """
 
 MERGE_TIMED_COUNTS_SQL = """
-SELECT word, CAST(sum(count) AS BIGINT) AS count, arg_min(time, seq) AS time, arg_min(dt, seq) AS dt
+SELECT word, CAST(sum(count) AS BIGINT) AS count, arg_min_null(time, seq) AS time, arg_min_null(dt, seq) AS dt
 FROM timed_counts WHERE word IS NOT NULL AND count IS NOT NULL GROUP BY word
 """
 

@@ -75,7 +75,7 @@ FROM v GROUP BY 1, 2
 WINDOW_REDUCE_SQL = f"""
 WITH {RECORDS_WINDOW_CTE}
 SELECT word, to_timestamp(floor(secs / 3) * 3) AS window_start, CAST(sum(count) AS BIGINT) AS count,
-       arg_min(time, seq) AS time, arg_min(dt, seq) AS dt
+       arg_min_null(time, seq) AS time, arg_min_null(dt, seq) AS dt
 FROM v GROUP BY 1, 2
 """
 
