@@ -1 +1 @@
-"""functions of tidecount."""
+"""Column expressions: tokenizing, strict event-time parsing, UTC text and bucket paths, record text forms."""

@@ -1 +1 @@
-"""streaming of tidecount."""
+"""Structured Streaming jobs: running counts per token, per-batch totals, watermarked windows, archives."""
