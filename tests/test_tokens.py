@@ -63,3 +63,13 @@ def test_sample_file_histogram(spark):
     assert sum(counts.values()) == 21 and len(counts) == 12
     assert Counter(counts.values()) == Counter({2: 9, 1: 3})
     assert counts["of"] == counts["world"] == counts["yet"] == 1
+
+
+def test_column_flat_map(spark):
+    from pyspark.sql import functions as F
+
+    from tidecount.operators.udf import flat_map_columns
+
+    df = literal_lines(spark, ["a,b", "", "c"])
+    got = flat_map_columns(df, lambda d: F.split(F.col("value"), ","), ["seq"], "piece").orderBy("seq", "pos").collect()
+    assert [(r.seq, r.pos, r.piece) for r in got] == [(0, 0, "a"), (0, 1, "b"), (1, 0, ""), (2, 0, "c")]

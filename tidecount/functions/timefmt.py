@@ -128,11 +128,6 @@ def format_utc_seconds(seconds: Column | str, pattern: str) -> Column:
     return _format_wall(utc_wall_from_seconds(seconds), pattern)
 
 
-def format_utc_micros(micros: Column | str, pattern: str) -> Column:
-    """Apply a bucket pattern to epoch microseconds in UTC."""
-    return _format_wall(utc_wall_from_micros(micros), pattern)
-
-
 def bucket_path(seconds: Column | str, pattern: str = HOUR_BUCKET_PATTERN, base: str = "") -> Column:
     """Archive bucket path of a record: ``base`` followed by the pattern applied to its UTC time."""
     return F.concat(F.lit(base), format_utc_seconds(seconds, pattern))

@@ -25,8 +25,3 @@ def explode_tokens(
     """
     exploded = df.select(*keep, F.posexplode(split_pieces(F.col(text), keep_empty)).alias("_pos", "_word"))
     return exploded.select(*keep, F.col("_pos").cast("bigint").alias(pos), F.col("_word").alias(word))
-
-
-def unit_counts(df: DataFrame, word: str = "word", count: str = "count") -> DataFrame:
-    """Attach a count of one to every token row."""
-    return df.withColumn(count, F.lit(1).cast("bigint"))
