@@ -42,6 +42,15 @@ def with_event_time(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_ingestion_time(df: DataFrame, out: str = "ingested_at") -> DataFrame:
+    """Stamp rows with the time Spark took them in (one timestamp per micro-batch or batch job).
+
+    The third choice of time beside processing time (a clock column such as ``received_at``)
+    and event time (parsed from the record itself).
+    """
+    return df.withColumn(out, F.current_timestamp())
+
+
 def end_marker(spark: SparkSession, last_time: int, schema) -> DataFrame:
     """One marker line that ends a bounded stream: empty text, event time far past ``last_time``.
 
