@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -106,16 +107,18 @@ def stage_and_publish(
     return publish(spark, staging, base, ext, prefix)
 
 
-def publish(spark: SparkSession, staging: str, base: str, ext: str, prefix: str = "file-part") -> list[str]:
+def publish(
+    spark: SparkSession, staging: str, base: str, ext: str, prefix: str = "file-part", threads: int = 16
+) -> list[str]:
     """Rename staged ``_bucket=<b>/_part=<p>`` files into the bare layout, then drop the staging folder.
 
-    A target left by an earlier attempt of the same write is replaced, so a retry never
-    leaves two copies of a part.
+    Renames run from a small pool of driver threads (on object stores a rename is a copy). A
+    target left by an earlier attempt of the same write is replaced, so a retry never leaves
+    two copies of a part.
     """
-    published: list[str] = []
     path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     _, fs = hadoop_path(spark, base)
-    made: set[str] = set()
+    moves: list[tuple[str, str, str]] = []
     for path, _size in sorted(list_files(spark, staging)):
         m = _STAGED.search(path)
         if not m:
@@ -123,16 +126,23 @@ def publish(spark: SparkSession, staging: str, base: str, ext: str, prefix: str
         bucket = unquote(m.group(1)).strip("/")
         part, counter = int(m.group(2)), int(m.group(4))
         folder = f"{base.rstrip('/')}/{bucket}"
-        target = f"{folder}/{prefix}-{part:05d}-{counter}.{ext}"
-        if folder not in made:
-            fs.mkdirs(path_cls(folder))
-            made.add(folder)
-        src, dst = path_cls(path), path_cls(target)
-        if not fs.rename(src, dst):
+        moves.append((path, folder, f"{folder}/{prefix}-{part:05d}-{counter}.{ext}"))
+
+    def make_folder(folder: str) -> None:
+        fs.mkdirs(path_cls(folder))
+
+    def move(item: tuple[str, str, str]) -> str:
+        src, _, target = item
+        dst = path_cls(target)
+        if not fs.rename(path_cls(src), dst):
             fs.delete(dst, False)
-            if not fs.rename(src, dst):
-                raise OSError(f"could not publish {path} as {target}")
-        published.append(target)
+            if not fs.rename(path_cls(src), dst):
+                raise OSError(f"could not publish {src} as {target}")
+        return target
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(make_folder, sorted({folder for _, folder, _ in moves})))
+        published = list(pool.map(move, moves))
     fs.delete(path_cls(staging), True)
     return published
 
