@@ -25,3 +25,33 @@ def test_last_running_total_is_the_sum(spark, rows, chunks):
         last[r.key] = r.total
     sums = {r.key: r["count"] for r in grouped_sum(df, ["key"], "v").collect()}
     assert last == sums
+
+
+texts = st.lists(st.text(alphabet="abcxyz é\t\"", min_size=0, max_size=40), min_size=1, max_size=40)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=texts, max_bytes=st.integers(16, 300), hours=st.integers(1, 3))
+def test_bucketing_loses_no_line_and_bounds_parts(spark, values, max_bytes, hours):
+    from tidecount.functions.timefmt import format_utc_seconds
+    from tidecount.scratch import fresh_path
+    from tidecount.sinks.buckets import write_bucketed
+    from tidecount.sources.files import list_files, read_bucketed
+
+    rows = [(i, 1_700_000_000 + (i % hours) * 3600, v.replace("\n", " ")) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "seq bigint, t bigint, line string")
+    base = fresh_path(spark, "prop-buckets")
+    write_bucketed(df, base, format_utc_seconds("t", "yyyy/MM/dd/HH"), ["line"], order=["seq"], max_bytes=max_bytes)
+    back = read_bucketed(spark, base, positions=True).collect()
+    assert sorted(r.value for r in back) == sorted(r[2] for r in rows)
+    longest = max(len(r[2].encode("utf-8")) + 1 for r in rows)
+    assert all(size <= max_bytes + longest for _, size in list_files(spark, base))
+    for bucket in {r.bucket for r in back}:
+        in_bucket = [r.value for r in sorted(back, key=lambda r: r.pos) if r.bucket == bucket]
+        assert in_bucket == [v for _, t, v in rows if _bucket_of(t) == bucket]
+
+
+def _bucket_of(t: int) -> str:
+    import datetime
+
+    return datetime.datetime.fromtimestamp(t, datetime.timezone.utc).strftime("%Y/%m/%d/%H")
