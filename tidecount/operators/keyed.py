@@ -9,7 +9,8 @@ all rows. :func:`running_total` therefore works in two levels:
 2. A window over those partial totals (one row per key and chunk, bounded by the number of
    chunks) gives each (key, chunk) the total of all earlier chunks.
 3. A window partitioned by (key, chunk) numbers the rows inside the chunk, and the offset of
-   step 2 is added by an equi-join on (key, chunk) that reuses the window's partitioning.
+   step 2 is added by a sort-merge join on (key, chunk) that reuses the window's partitioning
+   and order, so only the (much smaller) offsets move.
 
 A hot key is thus spread over as many tasks as it has chunks.
 """
@@ -120,7 +121,9 @@ def running_total(
             local = F.sum(f"_v{i}").over(inside.rowsBetween(_UNBOUNDED, Window.currentRow))
         numbered = numbered.withColumn(f"_l{i}", local)
 
-    result = numbered.join(offsets, on=keys + ["_chunk"], how="inner")
+    # The numbered rows are already partitioned and sorted by (key, chunk), so a sort-merge join
+    # only moves the offsets; the offsets grow with the data and are never broadcast.
+    result = numbered.join(offsets.hint("merge"), on=keys + ["_chunk"], how="inner")
     for i, name in enumerate(outs):
         result = result.withColumn(name, F.col(f"_l{i}") + F.col(f"_o{i}"))
     for c in carry:
