@@ -11,6 +11,7 @@ from tidecount.plans import archives, counts, eventtime, records, socket_lines,
 WITH_SQL = [
     (counts.document_word_count, counts.DOCUMENT_WORD_COUNT_SQL),
     (counts.word_count, counts.WORD_COUNT_SQL),
+    (counts.deduplicated_word_count, counts.DEDUPLICATED_WORD_COUNT_SQL),
     (counts.tokenize_lines, counts.TOKENIZE_LINES_SQL),
     (counts.tokenize_keep_empty, counts.TOKENIZE_KEEP_EMPTY_SQL),
     (counts.running_word_count, counts.RUNNING_WORD_COUNT_SQL),

@@ -85,6 +85,13 @@ WORD_HISTOGRAM_SQL = f"""
 SELECT word, CAST(count(*) AS BIGINT) AS count FROM ({TOKENIZE_KEEP_EMPTY_SQL}) GROUP BY word
 """
 
+DEDUPLICATED_WORD_COUNT_SQL = """
+WITH first AS (SELECT origin, line_no, arg_min_null(value, line_id) AS value FROM text_lines GROUP BY origin, line_no)
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word FROM first)
+GROUP BY word
+"""
+
 SOURCE_HOURLY_VOLUME_SQL = """
 SELECT source_id,
        to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start,
@@ -105,6 +112,18 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return grouped_sum(words, ["word"])
 
 
+def deduplicated_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word totals with redelivered lines counted once: each (origin, line_no) keeps its first arrival.
+
+    A redelivery repeats a line under a new ``line_id``; grouping by the line's own identity
+    (hash-partitioned, so no single origin lands in one task) removes the repeats before the
+    count.
+    """
+    first = lines(spark, folder).groupBy("origin", "line_no").agg(F.min_by("value", "line_id").alias("value"))
+    words = first.select(F.explode(tokens("value")).alias("word"))
+    return grouped_sum(words, ["word"])
+
+
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word histogram of the document corpus (``documents.text``)."""
     words = documents(spark, folder).select(F.explode(tokens("text")).alias("word"))
