@@ -25,6 +25,7 @@ WITH_SQL = [
     (eventtime.batch_watermark, eventtime.BATCH_WATERMARK_SQL),
     (eventtime.late_row_flags, eventtime.LATE_ROW_FLAGS_SQL),
     (eventtime.late_rows_per_window, eventtime.LATE_ROWS_PER_WINDOW_SQL),
+    (eventtime.source_lateness, eventtime.SOURCE_LATENESS_SQL),
     (eventtime.daily_count_by_word_and_time, eventtime.DAILY_COUNT_BY_WORD_AND_TIME_SQL),
     (eventtime.daily_word_count, eventtime.DAILY_WORD_COUNT_SQL),
     (eventtime.daily_record_totals_late_drop, eventtime.DAILY_RECORD_TOTALS_LATE_DROP_SQL),

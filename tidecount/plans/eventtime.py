@@ -116,6 +116,18 @@ SELECT word, to_timestamp(floor(time / 86400) * 86400) AS window_start, CAST(cou
 FROM tok GROUP BY 1, 2
 """
 
+SOURCE_LATENESS_SQL = f"""
+WITH {PARSED_LINES_CTE}, w AS (
+  SELECT source_id, time,
+         max(time) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600 AS watermark
+  FROM timed
+)
+SELECT source_id, to_timestamp(floor(time / 86400) * 86400) AS day, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE time < watermark) AS BIGINT) AS behind,
+       CAST(count(*) FILTER (WHERE time < watermark) AS DOUBLE) / count(*) AS behind_share
+FROM w WHERE time IS NOT NULL GROUP BY 1, 2
+"""
+
 RECORD_SECONDS_CTE = """
 r AS (
   SELECT t.*, CASE WHEN s.time_unit = 's' THEN t.time ELSE CAST(floor(t.time / 1000) AS BIGINT) END AS secs
@@ -213,6 +225,19 @@ def late_rows_per_window(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and UTC event day: lines with a time, how many arrived behind the one-hour watermark, and the share.
+
+    Feeds whose share is high need a longer delay (or their own watermark) before their
+    windows close.
+    """
+    wm = _watermarked_lines(spark, folder, "source_id").filter(F.col("time").isNotNull())
+    day = F.timestamp_seconds(floor_div("time", DAY) * DAY)
+    behind = F.count_if(F.col("time") < F.col("watermark"))
+    grouped = wm.groupBy("source_id", day.alias("day")).agg(F.count(F.lit(1)).alias("lines"), behind.alias("behind"))
+    return grouped.withColumn("behind_share", F.col("behind") / F.col("lines"))
+
+
 def on_time_tokens(spark: SparkSession, folder: str, window: int = DAY) -> DataFrame:
     """Tokens of lines with a time whose ``window``-second event-time window was still open on arrival."""
     wm = _watermarked_lines(spark, folder, "value").filter(F.col("time").isNotNull())
