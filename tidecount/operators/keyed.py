@@ -28,10 +28,9 @@ from tidecount.functions.timefmt import epoch_micros, floor_div
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def default_chunks(df: DataFrame) -> int:
-    """Number of arrival-order ranges: a few per shuffle partition, at least 64."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(64, 4 * parts)
+# Most source rows in one arrival-order range. A (key, range) partition of a running total
+# never holds more rows than its range, so this bounds the largest window task.
+ROWS_PER_CHUNK = 100_000
 
 
 def _order_number(df: DataFrame, col: str) -> Column:
@@ -43,19 +42,23 @@ def _order_number(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("bigint")
 
 
-def range_chunk(df: DataFrame, col: str, chunks: int | None = None) -> Column:
-    """Column mapping ``col`` to one of about ``chunks`` equal-width ranges of its values.
+def range_chunk(df: DataFrame, col: str, chunks: int | None = None, rows_per_chunk: int = ROWS_PER_CHUNK) -> Column:
+    """Column mapping ``col`` to one of ``chunks`` equal-width ranges of its values.
 
-    Runs one small aggregate (min and max of ``col``) to place the ranges; pass the narrowest
-    DataFrame that holds ``col`` (the source table, not a derived one) to keep it cheap. The
-    result is non-decreasing in ``col``, which is all :func:`running_total` needs for exact
-    results; equal widths only matter for balance.
+    By default there is one range per ``rows_per_chunk`` rows of ``df``, and at least one per
+    core, so ranges stay small at any data size and small inputs still run in parallel. One
+    aggregate (count, min and max of ``col``) places them; pass the narrowest DataFrame that
+    holds ``col`` (the source table, not a derived one) to keep it cheap. The result never
+    decreases along ``col``, which is all :func:`running_total` needs for exact results; equal
+    widths only matter for balance.
     """
-    chunks = chunks or default_chunks(df)
     num = _order_number(df, col)
-    lo, hi = df.select(F.min(num), F.max(num)).first()
+    n, lo, hi = df.select(F.count(num), F.min(num), F.max(num)).first()
     if lo is None:
         return F.lit(0).cast("bigint")
+    if chunks is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        chunks = max(cores, -(-n // rows_per_chunk))
     width = max(1, -(-(hi - lo + 1) // chunks))
     return floor_div(num - F.lit(lo), width)
 
