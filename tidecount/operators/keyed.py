@@ -12,7 +12,8 @@ all rows. :func:`running_total` therefore works in two levels:
    step 2 is added by a sort-merge join on (key, chunk) that reuses the window's partitioning
    and order, so only the (much smaller) offsets move.
 
-A hot key is thus spread over as many tasks as it has chunks.
+A hot key is thus spread over as many tasks as it has chunks, and chunks are sized by rows
+(:data:`ROWS_PER_CHUNK`), so no task holds more than one chunk of a key at any data size.
 """
 
 from __future__ import annotations
@@ -57,7 +58,11 @@ def range_chunk(df: DataFrame, col: str, chunks: int | None = None, rows_per_chu
     if lo is None:
         return F.lit(0).cast("bigint")
     if chunks is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        try:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) size by rows alone.
+            cores = 1
         chunks = max(cores, -(-n // rows_per_chunk))
     width = max(1, -(-(hi - lo + 1) // chunks))
     return floor_div(num - F.lit(lo), width)
