@@ -55,3 +55,35 @@ def _bucket_of(t: int) -> str:
     import datetime
 
     return datetime.datetime.fromtimestamp(t, datetime.timezone.utc).strftime("%Y/%m/%d/%H")
+
+
+def _frame_by_hand(reads):
+    """Brute-force framing of one connection's reads: join, cut after each LF, drop one CR before it."""
+    text = "".join(p for p, _ in reads)
+    closed = any(last for _, last in reads)
+    pieces = text.split("\n")
+    lines = [p[:-1] if p.endswith("\r") else p for p in pieces[:-1]]
+    if closed and pieces[-1] != "":
+        lines.append(pieces[-1])
+    return lines
+
+
+# Made-up connection text, cut at random points into reads (possibly between CR and LF).
+socket_text = st.text(alphabet="ab \r\n", min_size=0, max_size=60)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(text=socket_text, cuts=st.lists(st.integers(0, 60), max_size=8), closed=st.booleans())
+def test_socket_framing_matches_brute_force(spark, text, cuts, closed):
+    from datetime import datetime, timedelta
+
+    from tidecount.sources.socket import frame_lines
+
+    bounds = sorted({0, len(text), *[c for c in cuts if c <= len(text)]})
+    parts = [text[a:b] for a, b in zip(bounds, bounds[1:])] or [""]
+    reads = [(p, closed and i == len(parts) - 1) for i, p in enumerate(parts)]
+    t0 = datetime(2025, 6, 2)
+    rows = [(i, 7, i, t0 + timedelta(seconds=i), p, last) for i, (p, last) in enumerate(reads)]
+    df = spark.createDataFrame(rows, "chunk_id bigint, conn_id bigint, chunk_no int, received_at timestamp, payload string, is_last boolean")
+    got = [r.value for r in sorted(frame_lines(df, chunks_per_key=3).collect(), key=lambda r: r.line_no)]
+    assert got == _frame_by_hand(reads)
