@@ -87,3 +87,32 @@ def test_socket_framing_matches_brute_force(spark, text, cuts, closed):
     df = spark.createDataFrame(rows, "chunk_id bigint, conn_id bigint, chunk_no int, received_at timestamp, payload string, is_last boolean")
     got = [r.value for r in sorted(frame_lines(df, chunks_per_key=3).collect(), key=lambda r: r.line_no)]
     assert got == _frame_by_hand(reads)
+
+
+def _raw_split(text: str) -> list[str]:
+    """Brute-force raw split: cut the lower-cased text at separator runs, drop trailing empty pieces."""
+    import re
+
+    if text == "":
+        return [""]
+    pieces = re.split(r"[^A-Za-z0-9_]+", text.lower())
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.text(alphabet="aB9_ -'.,\tÉé", max_size=12), min_size=1, max_size=30))
+def test_raw_split_matches_brute_force(spark, values):
+    from tidecount.operators.tokenize import explode_tokens
+    from tidecount.sources.tables import literal_lines
+
+    df = literal_lines(spark, values)
+    got: dict[int, list[str]] = {}
+    for r in explode_tokens(df, "value", keep=["seq"], keep_empty=True).orderBy("seq", "pos").collect():
+        got.setdefault(r.seq, []).append(r.word)
+    assert [got.get(i, []) for i in range(len(values))] == [_raw_split(v) for v in values]
+    plain: dict[int, list[str]] = {}
+    for r in explode_tokens(df, "value", keep=["seq"]).orderBy("seq", "pos").collect():
+        plain.setdefault(r.seq, []).append(r.word)
+    assert [plain.get(i, []) for i in range(len(values))] == [[p for p in _raw_split(v) if p] for v in values]
