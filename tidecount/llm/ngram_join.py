@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.llm.components import connected_components
+from tidecount.llm.storage import stored
 from tidecount.llm.words import count_hashes, mix, ngram_hashes, word_chunks
 
 #: Counters of the n-gram frequency table (a power of two): 4 MB, whatever the corpus.
 COUNTERS = 1 << 20
+#: Most marks in the filter of documents to compare (a power of two): 16 MB.
+MOST_MARKS = 1 << 24
 #: Rare n-grams that similar documents must share; more of them drop more pairs early and cost more columns.
 SHARED = 3
 
@@ -37,17 +40,17 @@ def _row_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.nd
             yield row + i, own, np.unique(ngram_hashes(own, min(n, len(own)))) if len(own) else own
 
 
-def ngram_frequencies(docs: DataFrame, n: int, text: str = "text") -> np.ndarray:
+def ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
     """How many n-grams fall on each of ``COUNTERS`` counters: an upper bound of an n-gram's number of documents."""
 
     def grams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, _, own in _row_sets(batch.column(0), n):
             yield own
 
-    return count_hashes(docs.select(F.col(text).cast("binary")), grams, COUNTERS)
+    return count_hashes(docs.select(F.col("text").cast("binary")), grams, COUNTERS)
 
 
-def _sets(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray, key: str, text: str) -> DataFrame:
+def _sets(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """(id, same, size, rare): a hash of the words, the size of the set and its rarest n-grams, for each row with words."""
     order = docs.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -65,8 +68,7 @@ def _sets(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray, key: s
                     rare.append(grams[by_count[:first]].view(np.int64))
             yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(same, pa.binary()), pa.array(size, pa.int32()), pa.array(rare, pa.list_(pa.int64()))], ["id", "same", "size", "rare"])
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "id long, same binary, size int, rare array<long>")
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "id long, same binary, size int, rare array<long>")
 
 
 def _sequence_hash(words: np.ndarray) -> np.ndarray:
@@ -75,24 +77,35 @@ def _sequence_hash(words: np.ndarray) -> np.ndarray:
     return np.array([np.add.reduce(mix(words ^ place)), np.add.reduce(mix(words + place * np.uint64(3)))], np.uint64)
 
 
-def _overlaps(pairs: DataFrame, docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose whole n-gram sets are similar enough."""
+def _overlaps(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose whole n-gram sets are similar enough.
+
+    Sets are made only of documents that a table of at most ``MOST_MARKS`` marks lets through, so that texts need not move.
+    """
+    used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    marks = min(MOST_MARKS, 1 << (8 * used.count() + 1024).bit_length())
+    marked = count_hashes(used, lambda batch: iter([_place(batch.column(0))]), marks) > 0
+    sent = docs.sparkSession.sparkContext.broadcast(marked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, words in word_chunks(batch.column(1)):
-                hashes = words.hashes()
-                sets = [np.unique(ngram_hashes(x, min(n, max(1, len(x))))).view(np.int64) for x in np.split(hashes, words.first[1:-1])]
-                yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
-
-    used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).join(used, "id", "left_semi")
-    sets = rows.mapInArrow(run, "id long, grams array<long>").checkpoint()
+            batch = batch.filter(pa.array(sent.value[(_place(batch.column(0)) & np.uint64(marks - 1)).view(np.int64)]))
+            rows, sets = [], []
+            for row, _, grams in _row_sets(batch.column(1), n):
+                rows.append(row)
+                sets.append(grams.view(np.int64))
+            yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
+
+    sets = stored(docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "id long, grams array<long>"))
     left, right = (sets.select(F.col("id").alias(x), F.col("grams").alias(f"of_{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
     return both.where(100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
+def _place(ids: pa.Array) -> np.ndarray:
+    return mix(ids.to_numpy(zero_copy_only=False).view(np.uint64))
+
+
 def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Components of documents linked by word n-gram similarity: one row (key, n_shingles, component_id) for each key.
 
@@ -104,29 +117,28 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     if not docs.groupBy("id").count().where("count > 1").isEmpty():
         docs = docs.groupBy("id").agg(F.max("text").alias("text"))
-    rows = _sets(docs, n, percent, ngram_frequencies(docs, n), "id", "text").checkpoint()
+    rows = stored(_sets(docs, n, percent, ngram_frequencies(docs, n)))
     alike = rows.groupBy("same").agg(F.min("id").alias("first"))
-    copies = rows.select("id", "same", "size").join(alike, "same").select("id", "size", "first")
-    copies = copies.checkpoint()
+    copies = rows.select("id", "same", "size").join(alike, "same").select("id", "size", "first").checkpoint()
     singles = copies.where("id = first").select("id")
-    columns = rows.join(singles, "id", "left_semi").select("id", "size", F.explode("rare").alias("gram"))
-    columns = columns.checkpoint()
-    near = F.least("size", "p_size") * 100 >= percent * F.greatest("size", "p_size")
+    columns = stored(rows.join(singles, "id", "left_semi").select("id", "size", "rare")).select("id", "size", F.explode("rare").alias("gram"))
+    near = F.least("size", "o_size") * 100 >= percent * F.greatest("size", "o_size")
 
-    partner = columns.groupBy("gram").agg(F.min("id").alias("p"), F.min_by("size", "id").alias("p_size"), F.count("*").alias("n")).where("n > 1")
-    columns = columns.join(partner, "gram").drop("n").checkpoint()  # an n-gram of one document adds nothing to the product
-    first = columns.where(near & (F.col("p") != F.col("id"))).groupBy("id", "p").count().groupBy("id").agg(F.max_by("p", "count").alias("p"))
-    links = _overlaps(first.select(F.col("id").alias("a"), F.col("p").alias("b")), docs, n, percent, "id", "text").checkpoint()
+    partner = columns.groupBy("gram").agg(F.min("id").alias("p"), F.count("*").alias("n")).where("n > 1").drop("n")
+    columns = stored(columns.join(partner, "gram"))  # an n-gram of one document adds nothing to the product
+    enough = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
+    first = columns.where("p <> id").groupBy("id", "p", "size").count().where(F.col("count") >= enough).groupBy("id").agg(F.max_by("p", F.struct("count", "p")).alias("p"))
+    links = _overlaps(first.select(F.col("id").alias("a"), F.col("p").alias("b")).checkpoint(), docs, n, percent).checkpoint()
 
     found = connected_components(links)
     own = F.coalesce("component", "id")
     columns = columns.join(found, "id", "left").select("gram", "id", "size", own.alias("c"), "p")
-    columns = columns.join(found.select(F.col("id").alias("p"), F.col("component").alias("pc")), "p", "left").withColumn("pc", F.coalesce("pc", "p")).drop("p").checkpoint()
-    others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("p_size"), F.col("c").alias("oc"))
+    columns = columns.join(found.select(F.col("id").alias("p"), F.col("component").alias("pc")), "p", "left").withColumn("pc", F.coalesce("pc", "p")).drop("p")
+    columns = stored(columns)
+    others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("o_size"), F.col("c").alias("oc"))
     product = columns.join(others, "gram").where((F.col("c") != F.col("oc")) & near & ((F.col("c") == F.col("pc")) | (F.col("id") < F.col("o"))))
-    entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).agg(F.count("*").alias("n"), F.least(F.min("size"), F.min("p_size")).alias("size"))
-    enough = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
-    more = _overlaps(entries.where(F.col("n") >= enough).select("a", "b").checkpoint(), docs, n, percent, "id", "text")
+    entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).agg(F.count("*").alias("n"), F.least(F.min("size"), F.min("o_size")).alias("size"))
+    more = _overlaps(entries.where(F.col("n") >= enough).select("a", "b").checkpoint(), docs, n, percent)
 
     groups = connected_components(links.union(more))
     named = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
