@@ -121,24 +121,33 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     alike = rows.groupBy("same").agg(F.min("id").alias("first"))
     copies = rows.select("id", "same", "size").join(alike, "same").select("id", "size", "first").checkpoint()
     singles = copies.where("id = first").select("id")
-    columns = stored(rows.join(singles, "id", "left_semi").select("id", "size", "rare")).select("id", "size", F.explode("rare").alias("gram"))
-    near = F.least("size", "o_size") * 100 >= percent * F.greatest("size", "o_size")
-
-    partner = columns.groupBy("gram").agg(F.min("id").alias("p"), F.count("*").alias("n")).where("n > 1").drop("n")
-    columns = stored(columns.join(partner, "gram"))  # an n-gram of one document adds nothing to the product
-    enough = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
+    sizes = rows.select("id", "size", F.size("rare").alias("own"))
+    columns = rows.join(singles, "id", "left_semi").select("id", F.explode("rare").alias("gram"))
+    several = columns.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    columns = stored(columns.join(several, "gram"))  # an n-gram of one document adds nothing to the product
+
+    # Of the documents that share an n-gram, the partner is the one with the fewest n-grams of its own: copies lie around it.
+    alone = columns.groupBy("id").count().join(sizes, "id").select("id", "size", (F.col("own") - F.col("count")).alias("own"))
+    columns = columns.join(alone, "id")
+    partner = columns.groupBy("gram").agg(F.min(F.struct("own", "id"))["id"].alias("p"))
+    columns = stored(columns.drop("own").join(partner, "gram"))
+    needed = F.ceil(F.col("size") * percent / 100)
+    enough = F.least(F.lit(SHARED), needed)
     first = columns.where("p <> id").groupBy("id", "p", "size").count().where(F.col("count") >= enough).groupBy("id").agg(F.max_by("p", F.struct("count", "p")).alias("p"))
     links = _overlaps(first.select(F.col("id").alias("a"), F.col("p").alias("b")).checkpoint(), docs, n, percent).checkpoint()
 
     found = connected_components(links)
-    own = F.coalesce("component", "id")
-    columns = columns.join(found, "id", "left").select("gram", "id", "size", own.alias("c"), "p")
-    columns = columns.join(found.select(F.col("id").alias("p"), F.col("component").alias("pc")), "p", "left").withColumn("pc", F.coalesce("pc", "p")).drop("p")
-    columns = stored(columns)
+    columns = columns.join(found, "id", "left").select("gram", "id", "size", F.coalesce("component", "id").alias("c"), "p")
+    columns = stored(columns.join(found.select(F.col("id").alias("p"), F.col("component").alias("pc")), "p", "left").withColumn("pc", F.coalesce("pc", "p")).drop("p"))
     others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("o_size"), F.col("c").alias("oc"))
+    near = F.least("size", "o_size") * 100 >= percent * F.greatest("size", "o_size")
     product = columns.join(others, "gram").where((F.col("c") != F.col("oc")) & near & ((F.col("c") == F.col("pc")) | (F.col("id") < F.col("o"))))
-    entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).agg(F.count("*").alias("n"), F.least(F.min("size"), F.min("o_size")).alias("size"))
-    more = _overlaps(entries.where(F.col("n") >= enough).select("a", "b").checkpoint(), docs, n, percent)
+    entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).agg(
+        F.count("*").alias("n"), F.max(F.greatest("size", "o_size")).alias("size"), F.max(F.col("size") + F.col("o_size")).alias("both")
+    )
+    # Beyond its rarest n-grams, the larger document has ``needed - enough`` more that could be shared.
+    overlap = F.ceil(F.col("both") * percent / (100 + percent))
+    more = _overlaps(entries.where(F.col("n") + needed - enough >= overlap).select("a", "b").checkpoint(), docs, n, percent)
 
     groups = connected_components(links.union(more))
     named = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
