@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.llm.components import connected_components
@@ -27,8 +27,6 @@ from tidecount.llm.words import count_hashes, mix, ngram_hashes, word_chunks
 COUNTERS = 1 << 20
 #: Most marks in the filter of documents to compare (a power of two): 16 MB.
 MOST_MARKS = 1 << 24
-#: Rare n-grams that similar documents must share; more of them drop more pairs early and cost more columns.
-SHARED = 3
 
 
 def _row_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,7 +61,7 @@ def _sets(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray) -> Dat
                     same.append(_sequence_hash(words).tobytes())
                     size.append(len(grams))
                     needed = -(-percent * len(grams) // 100)
-                    first = len(grams) - needed + min(SHARED, needed)
+                    first = len(grams) - needed + 1  # so many that no similar document lacks them all
                     by_count = np.argsort(order.value[grams.astype(np.int64) & COUNTERS - 1], kind="stable")
                     rare.append(grams[by_count[:first]].view(np.int64))
             yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(same, pa.binary()), pa.array(size, pa.int32()), pa.array(rare, pa.list_(pa.int64()))], ["id", "same", "size", "rare"])
@@ -127,27 +125,29 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     columns = stored(columns.join(several, "gram"))  # an n-gram of one document adds nothing to the product
 
     # Of the documents that share an n-gram, the partner is the one with the fewest n-grams of its own: copies lie around it.
-    alone = columns.groupBy("id").count().join(sizes, "id").select("id", "size", (F.col("own") - F.col("count")).alias("own"))
+    alone = columns.groupBy("id").count().join(sizes, "id").select("id", "size", F.col("count").alias("k"), (F.col("own") - F.col("count")).alias("own"))
     columns = columns.join(alone, "id")
     partner = columns.groupBy("gram").agg(F.min(F.struct("own", "id"))["id"].alias("p"))
     columns = stored(columns.drop("own").join(partner, "gram"))
     needed = F.ceil(F.col("size") * percent / 100)
-    enough = F.least(F.lit(SHARED), needed)
-    first = columns.where("p <> id").groupBy("id", "p", "size").count().where(F.col("count") >= enough).groupBy("id").agg(F.max_by("p", F.struct("count", "p")).alias("p"))
+    likely = F.ceil(2 * F.col("size") * percent / (100 + percent)) - needed + 1
+    first = columns.where("p <> id").groupBy("id", "p", "size").count().where(F.col("count") >= likely).groupBy("id").agg(F.max_by("p", F.struct("count", "p")).alias("p"))
     links = _overlaps(first.select(F.col("id").alias("a"), F.col("p").alias("b")).checkpoint(), docs, n, percent).checkpoint()
 
     found = connected_components(links)
-    columns = columns.join(found, "id", "left").select("gram", "id", "size", F.coalesce("component", "id").alias("c"), "p")
+    columns = columns.join(found, "id", "left").select("gram", "id", "size", "k", F.coalesce("component", "id").alias("c"), "p")
     columns = stored(columns.join(found.select(F.col("id").alias("p"), F.col("component").alias("pc")), "p", "left").withColumn("pc", F.coalesce("pc", "p")).drop("p"))
-    others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("o_size"), F.col("c").alias("oc"))
-    near = F.least("size", "o_size") * 100 >= percent * F.greatest("size", "o_size")
-    product = columns.join(others, "gram").where((F.col("c") != F.col("oc")) & near & ((F.col("c") == F.col("pc")) | (F.col("id") < F.col("o"))))
-    entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b")).agg(
-        F.count("*").alias("n"), F.max(F.greatest("size", "o_size")).alias("size"), F.max(F.col("size") + F.col("o_size")).alias("both")
-    )
-    # Beyond its rarest n-grams, the larger document has ``needed - enough`` more that could be shared.
-    overlap = F.ceil(F.col("both") * percent / (100 + percent))
-    more = _overlaps(entries.where(F.col("n") + needed - enough >= overlap).select("a", "b").checkpoint(), docs, n, percent)
+    others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("o_size"), F.col("k").alias("o_k"), F.col("c").alias("oc"))
+
+    def possible(shared: Column) -> Column:
+        """Whether sizes allow the similarity: beyond its rarest n-grams, the larger document has ``needed - 1`` more to share."""
+        larger, overlap = F.greatest("size", "o_size"), F.ceil((F.col("size") + F.col("o_size")) * percent / (100 + percent))
+        return (F.least("size", "o_size") * 100 >= percent * larger) & (shared + F.ceil(larger * percent / 100) - 1 >= overlap)
+
+    apart = (F.col("c") != F.col("oc")) & ((F.col("c") == F.col("pc")) | (F.col("id") < F.col("o")))
+    product = columns.join(others, "gram").where(apart & possible(F.least("k", "o_k")))
+    entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b"), F.least("size", "o_size").alias("size"), F.greatest("size", "o_size").alias("o_size")).count()
+    more = _overlaps(entries.where(possible(F.col("count"))).select("a", "b").checkpoint(), docs, n, percent)
 
     groups = connected_components(links.union(more))
     named = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
