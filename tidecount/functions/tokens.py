@@ -23,9 +23,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case, one character for one: ``İ`` becomes ``i``, without the combining dot that would end a word."""
+    return F.lower(F.translate(_col(text), "İ", "i"))
+
+
 def tokens(text: Column | str, pattern: str = WORD_RUN) -> Column:
     """Array of the lower-cased words of ``text``; null text gives null (no tokens when exploded)."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(pattern), 0)
 
 
 def split_pieces(text: Column | str, keep_empty: bool = False) -> Column:
@@ -36,7 +41,7 @@ def split_pieces(text: Column | str, keep_empty: bool = False) -> Column:
     empty piece: ``--a b--`` gives ``["", "a", "b"]``, ``---`` gives ``[]``, ``""`` gives
     ``[""]``. Without it, only the non-empty words are returned.
     """
-    low = F.lower(_col(text))
+    low = lower_case(text)
     words = F.regexp_extract_all(low, F.lit(WORD_RUN), 0)
     if not keep_empty:
         return words

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecount.functions.timefmt import floor_div
-from tidecount.operators.keyed import range_chunk
+from tidecount.operators.keyed import range_chunk, sized_broadcast
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -49,7 +49,7 @@ def replay_watermark(
     )
     inside = Window.partitionBy("_wchunk").orderBy(F.col(order)).rangeBetween(_UNBOUNDED, -1)
     local = base.withColumn("_lmax", F.max(time).over(inside))
-    joined = local.join(F.broadcast(prior), on="_wchunk", how="inner")
+    joined = local.join(sized_broadcast(prior), on="_wchunk", how="inner")
     return joined.withColumn(out, F.greatest("_prior", "_lmax") - F.lit(delay)).drop("_wchunk", "_lmax", "_prior")
 
 

@@ -167,19 +167,25 @@ def window_apply(
     ordered = framed.repartition(*group_cols).sortWithinPartitions(*group_cols)
 
     def run(batches):
-        carry = None
+        def of_window(rows: pd.DataFrame, one: pd.Series) -> pd.Series:
+            same = [rows[c].isna() if pd.isna(one[c]) else rows[c] == one[c] for c in group_cols]
+            return pd.concat(same, axis=1).all(axis=1)
+
+        def made_of(*pieces: pd.DataFrame) -> pd.DataFrame:
+            return fn(pd.concat(pieces, ignore_index=True))
+
+        held: list[pd.DataFrame] = []  # pieces of the window that is not yet complete
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
             if batch.empty:
                 continue
-            last = batch.iloc[-1][group_cols]
-            tail = (batch[group_cols] == last.values).all(axis=1)
-            carry = batch[tail]
-            done = batch[~tail]
-            if not done.empty:
-                yield fn(done.reset_index(drop=True))
-        if carry is not None and not carry.empty:
-            yield fn(carry.reset_index(drop=True))
+            tail = of_window(batch, batch.iloc[-1])
+            if held and not (tail.all() and of_window(held[0].iloc[:1], batch.iloc[-1]).all()):
+                yield made_of(*held, batch[~tail])
+                held = []
+            elif not held and not tail.all():
+                yield made_of(batch[~tail])
+            held.append(batch[tail])
+        if held:
+            yield made_of(*held)
 
     return ordered.mapInPandas(run, schema)

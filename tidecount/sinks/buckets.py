@@ -118,11 +118,13 @@ def publish(
     """
     path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     _, fs = hadoop_path(spark, base)
+    if fs.getUri().getScheme() == "file":
+        fs = fs.getRawFileSystem()  # checksum files stay behind in the staging folder and go with it
     moves: list[tuple[str, str, str]] = []
     for path, _size in sorted(list_files(spark, staging)):
         m = _STAGED.search(path)
         if not m:
-            continue
+            raise ValueError(f"{path} was staged under a name that has no place in the archive")
         bucket = unquote(m.group(1)).strip("/")
         part, counter = int(m.group(2)), int(m.group(4))
         folder = f"{base.rstrip('/')}/{bucket}"

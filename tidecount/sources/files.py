@@ -71,7 +71,7 @@ def with_file_positions(tagged: DataFrame, out: str = "_pos_in_file") -> DataFra
 def relative_name(spark: SparkSession, base: str, file_col: str = "_file"):
     """Column with the file path relative to ``base`` (no leading slash)."""
     prefix = qualified(spark, base).rstrip("/") + "/"
-    c = F.col(file_col)
+    c = F.url_decode(F.replace(F.col(file_col), F.lit("+"), F.lit("%2B")))  # Spark gives paths in URL form
     return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)
 
 
