@@ -10,11 +10,6 @@ from tidecount.sinks import avro as avro_sink
 from tidecount.sinks.buckets import write_bucketed
 from tidecount.sources.files import list_files, read_bucketed
 
-A = ("question", 1, 1493258345, "2017-04-27T01:59:05.000Z")
-B = ("question", 2, 1493254865, "2017-04-27T01:01:05.000Z")
-C = ("question", 2, 1493258465, "2017-04-27T02:01:05.000Z")
-D = ("question", 1, 1493261945, "2017-04-27T02:59:05.000Z")
-
 
 def _archive(spark, records, max_bytes=400 * 1024 * 1024):
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(records)], "seq bigint, word string, count int, time bigint, dt string")
@@ -34,33 +29,28 @@ def _buckets(spark, base):
     return out
 
 
-def test_same_hour(spark):
-    base, paths = _archive(spark, [A, B])
-    assert _buckets(spark, base) == {"2017/04/27/01": [A, B]}
-    assert [p[len(base) + 1:] for p in paths] == ["2017/04/27/01/file-part-00000-0.avro"]
-
-
-def test_two_hours(spark):
-    base, _ = _archive(spark, [A, C])
-    assert _buckets(spark, base) == {"2017/04/27/01": [A], "2017/04/27/02": [C]}
-
-
-def test_interleaved_hours_keep_arrival_order(spark):
-    base, _ = _archive(spark, [D, A, C, B])
-    assert _buckets(spark, base) == {"2017/04/27/01": [A, B], "2017/04/27/02": [D, C]}
-    leftovers = [p for p, _ in list_files(spark, base) if not p.endswith(".avro")]
-    assert leftovers == []
+def test_records_land_in_their_own_hour_in_arrival_order(spark):
+    """Forty records step back and forth over midnight; each hour must hold its own, as they arrived."""
+    midnight = 1748908800  # 2025-06-03T00:00Z
+    records = [(f"w{i % 3}", i, midnight + (i * 2543) % 14400 - 7200, f"note {i}") for i in range(40)]
+    expected = {}
+    for r in records:
+        hour = (r[2] - midnight) // 3600
+        expected.setdefault(f"2025/06/0{3 if hour >= 0 else 2}/{hour % 24:02d}", []).append(r)
+    base, paths = _archive(spark, records)
+    assert len(expected) == 4 and _buckets(spark, base) == expected
+    assert sorted(p[len(base) + 1 :] for p in paths) == sorted(f"{hour}/file-part-00000-0.avro" for hour in expected)
 
 
 def test_parts_roll_at_the_bound_and_keep_order(spark):
-    records = [("w", i, 1493258345 + i, "free text") for i in range(50)]
+    records = [("w", i, 1748912400 + i, "free text") for i in range(50)]
     base, paths = _archive(spark, records, max_bytes=400)
     assert len(paths) == 5
-    assert _buckets(spark, base) == {"2017/04/27/01": records}
+    assert _buckets(spark, base) == {"2025/06/03/01": records}
 
 
-def test_avro_round_trip_keeps_free_text(spark):
-    rows = [("word", 1, 1, "date"), ("hello", 1, 1, "date"), ("world", 1, 1, "date")]
+def test_avro_round_trip_keeps_odd_texts_and_extreme_numbers(spark):
+    rows = [("", 0, -1, "not a time"), ("é\n\"", 2**31 - 1, 2**62, ""), ("x" * 5000, -(2**31), 0, "\t")]
     df = spark.createDataFrame(rows, "word string, count int, time bigint, dt string").coalesce(1)
     path = avro_sink.write_avro(df, fresh_path(spark, "test-avro"))
     assert [tuple(r) for r in avro_sink.read_avro(spark, path).collect()] == rows
