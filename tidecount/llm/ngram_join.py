@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecount.llm.components import connected_components
@@ -120,34 +120,37 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     copies = rows.select("id", "same", "size").join(alike, "same").select("id", "size", "first").checkpoint()
     singles = copies.where("id = first").select("id")
     sizes = rows.select("id", "size", F.size("rare").alias("own"))
-    columns = rows.join(singles, "id", "left_semi").select("id", F.explode("rare").alias("gram"))
+    columns = rows.join(singles, "id", "left_semi").select("id", F.posexplode("rare").alias("at", "gram"))
     several = columns.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     columns = stored(columns.join(several, "gram"))  # an n-gram of one document adds nothing to the product
 
     # Of the documents that share an n-gram, the partner is the one with the fewest n-grams of its own: copies lie around it.
-    alone = columns.groupBy("id").count().join(sizes, "id").select("id", "size", F.col("count").alias("k"), (F.col("own") - F.col("count")).alias("own"))
-    columns = columns.join(alone, "id")
+    # Up to its r-th shared n-gram a document can have r in common with another one, and after it ``rest``.
+    needed = F.ceil(F.col("size") * percent / 100).cast("int")
+    of_id = Window.partitionBy("id")
+    ranked = columns.select("id", "gram", F.count("*").over(of_id).cast("int").alias("k"), F.row_number().over(of_id.orderBy("at")).alias("r"))
+    columns = ranked.join(sizes, "id").select("id", "gram", "size", "r", (F.col("k") - F.col("r") + needed - 1).alias("rest"), (F.col("own") - F.col("k")).alias("own"))
     partner = columns.groupBy("gram").agg(F.min(F.struct("own", "id"))["id"].alias("p"))
     columns = stored(columns.drop("own").join(partner, "gram"))
-    needed = F.ceil(F.col("size") * percent / 100)
     likely = F.ceil(2 * F.col("size") * percent / (100 + percent)) - needed + 1
     first = columns.where("p <> id").groupBy("id", "p", "size").count().where(F.col("count") >= likely).groupBy("id").agg(F.max_by("p", F.struct("count", "p")).alias("p"))
     links = _overlaps(first.select(F.col("id").alias("a"), F.col("p").alias("b")).checkpoint(), docs, n, percent).checkpoint()
 
     found = connected_components(links)
-    columns = columns.join(found, "id", "left").select("gram", "id", "size", "k", F.coalesce("component", "id").alias("c"), "p")
+    columns = columns.join(found, "id", "left").select("gram", "id", "size", "r", "rest", F.coalesce("component", "id").alias("c"), "p")
     columns = stored(columns.join(found.select(F.col("id").alias("p"), F.col("component").alias("pc")), "p", "left").withColumn("pc", F.coalesce("pc", "p")).drop("p"))
-    others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("o_size"), F.col("k").alias("o_k"), F.col("c").alias("oc"))
+    others = columns.where("c <> pc").select("gram", F.col("id").alias("o"), F.col("size").alias("o_size"), F.col("r").alias("o_r"), F.col("rest").alias("o_rest"), F.col("c").alias("oc"))
 
-    def possible(shared: Column) -> Column:
-        """Whether sizes allow the similarity: beyond its rarest n-grams, the larger document has ``needed - 1`` more to share."""
-        larger, overlap = F.greatest("size", "o_size"), F.ceil((F.col("size") + F.col("o_size")) * percent / (100 + percent))
-        return (F.least("size", "o_size") * 100 >= percent * larger) & (shared + F.ceil(larger * percent / 100) - 1 >= overlap)
+    def possible(most: Column) -> Column:
+        """Whether the similarity can be reached by documents of these sizes with at most so many n-grams in common."""
+        overlap = F.ceil((F.col("size") + F.col("o_size")) * percent / (100 + percent))
+        return (F.least("size", "o_size") * 100 >= percent * F.greatest("size", "o_size")) & (most >= overlap)
 
     apart = (F.col("c") != F.col("oc")) & ((F.col("c") == F.col("pc")) | (F.col("id") < F.col("o")))
-    product = columns.join(others, "gram").where(apart & possible(F.least("k", "o_k")))
+    product = columns.join(others, "gram").where(apart & possible(F.least("r", "o_r") + F.least("rest", "o_rest")))
     entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b"), F.least("size", "o_size").alias("size"), F.greatest("size", "o_size").alias("o_size")).count()
-    more = _overlaps(entries.where(possible(F.col("count"))).select("a", "b").checkpoint(), docs, n, percent)
+    beyond = F.ceil(F.greatest("size", "o_size") * percent / 100) - 1  # what the larger one has after its rarest n-grams
+    more = _overlaps(entries.where(possible(F.col("count") + beyond)).select("a", "b").checkpoint(), docs, n, percent)
 
     groups = connected_components(links.union(more))
     named = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
