@@ -125,7 +125,8 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     columns = stored(columns.join(several, "gram"))  # an n-gram of one document adds nothing to the product
 
     # Of the documents that share an n-gram, the partner is the one with the fewest n-grams of its own: copies lie around it.
-    # Up to its r-th shared n-gram a document can have r in common with another one, and after it ``rest``.
+    # Up to its r-th shared n-gram a document can have r in common with another one, and after it ``rest``,
+    # which holds for the one of the two whose rarest n-grams end first: the greater ``rest`` bounds both.
     needed = F.ceil(F.col("size") * percent / 100).cast("int")
     of_id = Window.partitionBy("id")
     ranked = columns.select("id", "gram", F.count("*").over(of_id).cast("int").alias("k"), F.row_number().over(of_id.orderBy("at")).alias("r"))
@@ -147,7 +148,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
         return (F.least("size", "o_size") * 100 >= percent * F.greatest("size", "o_size")) & (most >= overlap)
 
     apart = (F.col("c") != F.col("oc")) & ((F.col("c") == F.col("pc")) | (F.col("id") < F.col("o")))
-    product = columns.join(others, "gram").where(apart & possible(F.least("r", "o_r") + F.least("rest", "o_rest")))
+    product = columns.join(others, "gram").where(apart & possible(F.least("r", "o_r") + F.greatest("rest", "o_rest")))
     entries = product.groupBy(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b"), F.least("size", "o_size").alias("size"), F.greatest("size", "o_size").alias("o_size")).count()
     beyond = F.ceil(F.greatest("size", "o_size") * percent / 100) - 1  # what the larger one has after its rarest n-grams
     more = _overlaps(entries.where(possible(F.col("count") + beyond)).select("a", "b").checkpoint(), docs, n, percent)
