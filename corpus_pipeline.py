@@ -22,8 +22,14 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents without letters, and those whose language can't be told."""
-    known = identify_language(docs, train_network(docs))
+    """Leave out documents without letters, and those whose language can't be told.
+
+    Where no document has a language to learn from, all documents with letters stay.
+    """
+    network = train_network(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify_language(docs, network)
     return known.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 

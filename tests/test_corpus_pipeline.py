@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline on documents made up for the test."""
+
+from __future__ import annotations
+
+from corpus_pipeline import keep_known_languages
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 ... 34", None), (None, "\u00fcber", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, None}
