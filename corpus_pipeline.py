@@ -15,6 +15,7 @@ from tidecount.llm.contamination import find_contamination
 from tidecount.llm.language import identify_language, train_network
 from tidecount.llm.ngram_join import ngram_components
 from tidecount.llm.prefix_bpe import encode_texts
+from tidecount.llm.storage import stored
 from tidecount.scratch import fresh_path
 
 #: A text whose best language is less likely than this is in none of them.
@@ -34,9 +35,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by four fifths of their five-word sequences, keep the one with the smallest id."""
-    first = ngram_components(docs, n=5, percent=80).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of documents linked by four fifths of their five-word sequences, keep the one with the smallest id.
+
+    Each row is a document of its own, also where ids are repeated or null. Null counts as the greatest id.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        first = ngram_components(docs, n=5, percent=80).where("component_id = doc_id").select("doc_id")
+        return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()))  # written, so that the numbers stay
+    groups = ngram_components(rows, n=5, percent=80, key="row_number").join(rows.select("row_number", "doc_id"), "row_number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = groups.groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select(*docs.columns)
 
 
 def leave_out_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

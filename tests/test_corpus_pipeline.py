@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_of_near_copies
 
 
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "some words", None), (2, None, None), (3, "12 ... 34", None), (None, "\u00fcber", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, None}
+
+
+def test_near_copies_are_told_by_row(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (1, one), (1, two), (2, two + " more"), (None, three), (None, three), (None, one), (3, None), (3, ""), (4, "...")]
+    kept = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    want = [(1, one), (1, two), (None, three), (3, None), (3, ""), (4, "...")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
