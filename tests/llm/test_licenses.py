@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tidecount.llm.license_texts import NOTICES
 from tidecount.llm.licenses import find_licenses
 
 FILL = "words that say nothing about terms of use. " * 5
@@ -32,3 +33,24 @@ def test_own_templates(spark):
     assert [(r.doc_id, r.license, r.start, r.end) for r in find_licenses(docs, {"own": "A, b c d!"}).collect()] == [(1, "own", 0, 7)] * 2
     with pytest.raises(Exception, match="fewer than 3 words"):
         find_licenses(docs, {"tiny": "a b"}).collect()
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    texts = {
+        "This program is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "Licensed under GNU Lesser General Public License v2.1": {"LGPL-2.1"},
+        "This work is licensed under the GNU Affero General Public License, version 3.": {"AGPL-3.0"},
+        "Licensed under CC BY-NC-SA 3.0": {"CC-BY-NC-SA-3.0"},
+        "Released under the ISC License.": {"ISC"},
+        "Licensed under the Apache License, Version 1.1.": set(),
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "doc_id string").selectExpr("doc_id", "doc_id AS text")
+    found = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
+    assert found == {(t, x) for t, licenses in texts.items() for x in licenses}
+
+
+def test_whole_notices_are_found_whole(spark):
+    rows = [(license, max(notices, key=len).replace("=", "").strip()) for license, notices in NOTICES.items()]
+    found = find_licenses(spark.createDataFrame([(k, FILL + t + " " + FILL) for k, t in rows], "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(k, k) for k, _ in rows}
+    assert {r.doc_id: r.notice.strip(' ."<>/') for r in found if r.coverage == 1} == {k: t.strip(' ."<>/') for k, t in rows}

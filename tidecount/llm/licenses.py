@@ -3,12 +3,13 @@
 Each template's fingerprints (hashes of a few successive words, thinned by winnowing) stand in an inverted index. A
 document's own fingerprints pick the templates and the place to look at; there the words of both are aligned within a
 band, which tolerates words that were changed, added or left out, and tells how much of the template is present and where.
+Words that tell versions and variants apart are marked in the templates and can't be left out.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.llm.contamination import bare_words
-from tidecount.llm.words import ngram_hashes, word_chunks
+from tidecount.llm.license_texts import NOTICES
+from tidecount.llm.words import Words, ngram_hashes, word_chunks
 
 #: Words in a fingerprint, and successive fingerprints of which the least is kept.
 GRAM, WINNOW = 3, 2
-#: Words that may be added or left out before an alignment leaves its band.
+#: Words that may be added or left out before an alignment leaves its band: so many, or a tenth of a longer template.
 BAND = 8
 #: Share of the template's words that a notice must have.
 COVERAGE = 0.8
 
-#: Notices as they are commonly written, each under its license's public identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License.",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-}
+#: What a word counts for in an alignment if the notice must have it: more than all words without a mark.
+MUST = 1 << 20
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
@@ -48,62 +39,93 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Align ``template`` with ``words`` around ``words[shift]``: (words in common, first word, word after the last).
+def notice_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text, first byte and the byte after each word without the punctuation around it.
 
-    The longest common subsequence within ``BAND`` words on either side of the diagonal; of equal ones, the shortest span.
+    A word also ends at a full stop between a digit and a letter, so that a version is read where the next space is missing.
     """
-    width = 2 * BAND + 1
-    best = [(0, 0, 0)] * (width + 1)  # (words in common, start, minus the end) by place in the band
-    for i, word in enumerate(template.tolist()):
+    hashes, _, text, start, end = bare_words(words, np.zeros(0, np.uint64))
+    data = words.data
+    stops = np.flatnonzero(data[1:-1] == ord(".")) + 1
+    stops = stops[(data[stops - 1] >= 48) & (data[stops - 1] <= 57) & (data[stops + 1] >= 97) & (data[stops + 1] <= 122)]
+    at = np.searchsorted(start, stops, side="right") - 1
+    inside = at >= 0
+    inside[inside] = stops[inside] < end[at[inside]]
+    at, first = np.unique(at[inside], return_index=True)
+    end[at] = stops[inside][first]
+    hashes[at] = Words(data, start[at], end[at], words.first).hashes()
+    return hashes, text, start, end
+
+
+def align(template: np.ndarray, weights: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
+    """Align ``template`` with ``words`` around ``words[shift]``: (weight in common, first word, word after the last).
+
+    The heaviest common subsequence within ``band`` words on either side of the diagonal; of equal ones, the shortest span.
+    """
+    width = 2 * band + 1
+    best = [(0, 0, 0)] * (width + 1)  # (weight in common, start, minus the end) by place in the band
+    first = max(0, shift - band)
+    words = words[first : max(0, shift + len(template) + band)].tolist()
+    shift -= first
+    for i, (word, weight) in enumerate(zip(template.tolist(), weights.tolist(), strict=True)):
         row = [(0, 0, 0)] * (width + 1)
         left = (0, 0, 0)
         for j in range(width):
-            at = i + shift + j - BAND
+            at = i + shift + j - band
             choice = max(best[j + 1], left)
             if 0 <= at < len(words) and words[at] == word:
                 n, start, _ = best[j]
-                choice = max(choice, (n + 1, start if n else at, -(at + 1)))
+                choice = max(choice, (n + weight, start if n else at, -(at + 1)))
             row[j] = left = choice
         best = row
     n, start, end = max(best)
-    return n, start, -end
+    return n, first + start, first - end
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, coverage: float = COVERAGE, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, coverage: float = COVERAGE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """License notices in whole texts: (key, license, coverage, start, end, notice).
 
     ``start`` and ``end`` are places in the text in UTF-8 bytes, ``coverage`` the share of the template's words that stand
     there in order. Of notices that overlap in a text, the one with the most words in common stays, then the higher coverage.
-    Null and empty texts have none, repeated rows give repeated results, and other columns are not read. Templates of fewer
-    than three words are not allowed.
+    Null and empty texts have none, repeated rows give repeated results, and other columns are not read. A license can have
+    several templates, of three words at least. A template's words that are marked with ``=`` must stand in the notice.
     """
-    templates = TEMPLATES if templates is None else templates
-    names = list(templates)
+    given = NOTICES if templates is None else templates
+    names, notices = zip(*((x, notice) for x, of in given.items() for notice in ([of] if isinstance(of, str) else of)), strict=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros(0, np.uint64)
-        _, _, known = next(word_chunks(pa.array([templates[x].encode() for x in names], pa.binary()), 1 << 40))
-        hashes, _, of, *_ = bare_words(known, none)
-        wanted, index = [hashes[of == i] for i in range(len(names))], defaultdict(list)
+        _, _, known = next(word_chunks(pa.array([x.encode() for x in notices], pa.binary()), 1 << 40))
+        hashes, of, start, _ = notice_words(known)
+        weight = np.where((start > 0) & (known.data[start - 1] == ord("=")), MUST + 1, 1)
+        wanted, weights = ([x[of == i] for i in range(len(names))] for x in (hashes, weight))
+        must = [own[x > 1] for own, x in zip(wanted, weights, strict=True)]
+        bands, least, index = [max(BAND, len(own) // 10) for own in wanted], [], defaultdict(list)
         for i, own in enumerate(wanted):
             if len(own) < GRAM:
                 raise ValueError(f"the template {names[i]!r} has fewer than {GRAM} words")
             grams = ngram_hashes(own, GRAM)
-            for at in winnow(grams).tolist():
+            kept = winnow(grams).tolist()
+            least.append(max(1, len(kept) // 20))  # a long template has more than a few fingerprints where it stands
+            for at in kept:
                 index[int(grams[at])].append((i, at))
         fingerprints = np.sort(np.array(list(index), np.uint64))
         for batch in batches:
             for row, _, words in word_chunks(batch.column(1)):
-                hashes, _, text_of, start, end = bare_words(words, none)
+                hashes, text_of, start, end = notice_words(words)
                 grams = ngram_hashes(hashes, GRAM)
                 hits = np.flatnonzero(fingerprints[np.minimum(np.searchsorted(fingerprints, grams), len(fingerprints) - 1)] == grams)
-                looks = sorted({(int(text_of[at]), i, (at - place) // BAND) for at in hits.tolist() for i, place in index[int(grams[at])]})
+                looks = Counter((int(text_of[at]), i, (at - place) // bands[i]) for at in hits.tolist() for i, place in index[int(grams[at])])
                 found = []
-                for t, i, block in looks:
+                for t, i, block in sorted(looks):
+                    if sum(looks[t, i, block + x] for x in (-1, 0, 1)) < least[i]:
+                        continue
                     low, high = np.searchsorted(text_of, [t, t + 1])
-                    n, a, b = align(wanted[i], hashes[low:high], block * BAND + BAND // 2 - low)
-                    if n >= coverage * len(wanted[i]):
+                    band, shift = bands[i], block * bands[i] + bands[i] // 2
+                    if not np.isin(must[i], hashes[max(low, shift - band) : min(high, max(0, shift + len(wanted[i]) + band))]).all():
+                        continue
+                    n, a, b = align(wanted[i], weights[i], hashes[low:high], shift - low, band)
+                    marked, n = divmod(n, MUST)
+                    if marked == len(must[i]) and n >= coverage * len(wanted[i]):
                         found.append((t, -n, -n / len(wanted[i]), int(low + a), int(low + b), i))
                 out, taken = [], defaultdict(list)
                 for t, n, share, a, b, i in sorted(found):
