@@ -46,3 +46,17 @@ def test_empty_tables(spark):
     assert found(spark, []) == {}
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(spark.createDataFrame([(1, FILL)], "doc_id long, text string"), none).collect() == []
+
+
+def test_names_that_open_sentences_and_many_numbers(spark):
+    items = [
+        (1, "Tom has 3 apples. Tina has 5 apples. Mia has 7 apples. How many apples do they have in total?"),
+        (2, "Add 3 and 4 and 5 and 6 then take 7 and 8 and 9 and 10 from 11 12 13 14"),
+    ]
+    docs = [
+        (1, FILL + "\nAnn has 4 apples. Otto has 6 apples. Eve has 9 apples. How many apples do they have in total? " + FILL),
+        (2, FILL + "\nAdd 23 and 24 and 25 and 26 then take 27 and 28 and 29 and 30 from 31 32 33 34 " + FILL),
+        (3, FILL + "\nAnn has 4 pears. Otto sold 6 plums. Eve has 9 nuts. " + FILL),
+    ]
+    rows = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.coverage, r.same_words) for r in rows} == {(1, 1, 1.0, False), (2, 2, 1.0, False)}
