@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,33 +26,39 @@ MARK = "▁"
 SPACE = 0x20
 #: Bytes of text handled at once; a longer text is handled alone.
 CHUNK_BYTES = 4 << 20
-#: Words in a worker's table before it is begun anew, and the most bytes of a word that is kept.
-KEEP_WORDS = 1 << 19
-KEEP_BYTES = 256
+#: Characters of words in a worker's table before it is begun anew.
+KEEP = 8 << 20
 
 
 class WordTable:
     """Ids of marked words. A word is given without its first mark, as a text of its own."""
 
-    def __init__(self, model: SentencePieceProcessor, keep: int = KEEP_WORDS) -> None:
+    def __init__(self, model: SentencePieceProcessor, keep: int = KEEP) -> None:
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_control(i) and not model.is_byte(i)]
         if any(MARK in piece.lstrip(MARK) for piece in pieces):
             raise ValueError("a piece of this vocabulary crosses from one word into the next")
         if model.encode(" a  b ", out_type=str) != model.encode(f"{MARK}a{MARK}{MARK}b{MARK}", out_type=str) or model.decode(model.encode("ﬁ a  b ")) != "ﬁ a  b ":
             raise ValueError("this model changes texts before it segments them")
-        self.model, self.keep, self.lone = model, keep, np.array([model.piece_to_id(MARK)], np.int32)
-        self.ids: dict[bytes, np.ndarray] = {}
-
-    def segment(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of distinct words; those not in the table yet are segmented now."""
-        if len(self.ids) + len(words) > self.keep:
-            self.ids = {}
-        new = [word for word in words if word not in self.ids]
-        found = dict(zip(new, (np.array(x, np.int32) for x in self.model.encode([x.decode() for x in new], num_threads=1)), strict=True))
-        if b"" in found:
-            found[b""] = self.lone  # a mark alone; the model would see an empty text
-        self.ids |= {word: ids for word, ids in found.items() if len(word) <= KEEP_BYTES}
-        return [found[word] if word in found else self.ids[word] for word in words]
+        self.model, self.keep = model, keep
+        self._forget()
+
+    def _forget(self) -> None:
+        """Begin with one word: a mark alone, which the model would take for an empty text."""
+        self.place, self.size = {"": 0}, 0
+        self.ids, self.ends = np.array([self.model.piece_to_id(MARK)], np.int32), np.array([0, 1])
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where distinct words stand in the table; those not in it yet are segmented now."""
+        if self.size > self.keep:
+            self._forget()
+        if new := [word for word in words if word not in self.place]:
+            found = self.model.encode(new, num_threads=1)
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
+            self.size += sum(map(len, new))
+            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
     def texts(self, texts: pa.LargeBinaryArray) -> pa.LargeListArray:
         """The ids of whole texts."""
@@ -67,13 +74,11 @@ class WordTable:
         starts = np.flatnonzero(begins)
         if not len(starts):
             return pa.LargeListArray.from_arrays(np.zeros(len(texts) + 1, np.int64), pa.array([], pa.int32()))
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)])
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        found = self.segment([word[1:] for word in coded.dictionary.to_pylist()])
-        table = pa.LargeListArray.from_arrays(np.append(0, np.cumsum([len(x) for x in found])), np.concatenate(found))
-        by_place = table.take(coded.indices)
-        ends = np.asarray(by_place.offsets)
-        return pa.LargeListArray.from_arrays(ends[np.searchsorted(starts, at)], by_place.values)
+        places = self.places([word[1:] for word in coded.dictionary.to_numpy(zero_copy_only=False)])
+        by_position = pa.LargeListArray.from_arrays(self.ends, self.ids).take(pa.array(places[coded.indices.to_numpy()]))
+        return pa.LargeListArray.from_arrays(by_position.offsets.to_numpy()[np.searchsorted(starts, at)], by_position.values)
 
 
 @cache
@@ -124,7 +129,9 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
             column = batch.column(batch.schema.get_field_index(ids))
             for row, end in _runs(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False), CHUNK_BYTES):
                 part = batch.slice(row, end - row)
-                texts = model.decode([x or [] for x in column.slice(row, end - row).to_pylist()], num_threads=1)
+                part_ids = column.slice(row, end - row)
+                flat, at = part_ids.flatten().to_numpy(zero_copy_only=False).tolist(), np.append(0, np.cumsum(pc.list_value_length(part_ids).fill_null(0)))
+                texts = model.decode([flat[a:b] for a, b in zip(at, at[1:], strict=False)], num_threads=1)
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     rows = rows.drop("decoded")
