@@ -24,10 +24,11 @@ from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
 SPACE = 0x20
-#: Bytes of text handled at once; a longer text is handled alone.
-CHUNK_BYTES = 4 << 20
+#: Bytes of text encoded at once, and ids decoded at once; a longer text is handled alone.
+CHUNK_BYTES = 2 << 20
+CHUNK_IDS = 1 << 18
 #: Characters of words in a worker's table before it is begun anew.
-KEEP = 8 << 20
+KEEP = 4 << 20
 
 
 class WordTable:
@@ -127,7 +128,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
         model = _worker(model_path).model
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids))
-            for row, end in _runs(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False), CHUNK_BYTES):
+            for row, end in _runs(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False), CHUNK_IDS):
                 part = batch.slice(row, end - row)
                 part_ids = column.slice(row, end - row)
                 flat, at = part_ids.flatten().to_numpy(zero_copy_only=False).tolist(), np.append(0, np.cumsum(pc.list_value_length(part_ids).fill_null(0)))
