@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from tidecount.llm import ngram_join
 from tidecount.llm.components import connected_components
 from tidecount.llm.ngram_join import ngram_components
 
@@ -57,6 +58,29 @@ def test_equals_all_pairs(spark, seed, n, percent):
     assert got == brute(rows, n, percent)
 
 
+def edited_copies(seed, n):
+    """Copies of one text with few or many words changed, some of them copied from earlier copies, cut short or drawn out."""
+    rnd = random.Random(seed)
+    copies = [[f"w{i}" for i in range(90)]]
+    for i in range(n):
+        copy = list(rnd.choice(copies) if rnd.random() < 0.3 else copies[0])
+        for _ in range(rnd.choice([0, 1, 1, 2, 3, 5, 9])):
+            copy[rnd.randrange(len(copy))] = f"x{rnd.randrange(3 * n)}"
+        if rnd.random() < 0.2:
+            copy = copy[: rnd.randrange(70, 90)] if rnd.random() < 0.5 else copy + [f"y{j}" for j in range(rnd.randrange(12))]
+        copies.append(copy)
+    return [(i, " ".join(copy)) for i, copy in enumerate(copies)]
+
+
+@pytest.mark.parametrize(("seed", "n", "percent", "many"), [(1, 3, 90, 16), (4, 5, 80, 0), (5, 2, 60, 1)])
+def test_many_copies_around_one_text(spark, monkeypatch, seed, n, percent, many):
+    monkeypatch.setattr(ngram_join, "MANY", many)
+    rows = edited_copies(seed, 300) + [(k + 1000, t) for k, t in near_copies(seed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(docs, n, percent).collect()}
+    assert got == brute(rows, n, percent)
+
+
 def test_repeated_and_missing_keys(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, None), (None, "a b c"), (3, "A  B C")], "doc_id long, text string")
     assert sorted(map(tuple, ngram_components(docs, 3, 90).collect())) == [(1, 1, 1), (3, 1, 1)]
