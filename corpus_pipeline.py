@@ -18,20 +18,35 @@ from tidecount.llm.prefix_bpe import encode_texts
 from tidecount.llm.storage import stored
 from tidecount.scratch import fresh_path
 
-#: A text whose best language is less likely than this is in none of them.
-LEAST_SCORE = 0.3
+#: A text is in none of the languages if the likeliest of them is less than so many times as likely as by chance.
+TIMES_CHANCE = 1.2
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that is different in every row, and its name: ``doc_id`` if that will do, else a new one.
+
+    New keys are written to storage, so that they stay the same however often rows are read.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs, "doc_id"
+    name = "row"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents without letters, and those whose language can't be told.
 
-    Where no document has a language to learn from, all documents with letters stay.
+    Each row is judged by its text alone. Where no document has a language to learn from, all documents with letters stay.
     """
     network = train_network(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify_language(docs, network)
-    return known.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text"))  # apart from the columns that are added
+    known = identify_language(docs.select(others.alias("others"), "text"), network)
+    sure = (F.col("lang_pred") != "und") & (F.col("score") >= TIMES_CHANCE / (len(network.languages) + TIMES_CHANCE - 1))
+    return known.where(sure).select("others.*", "text").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,24 +54,25 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Each row is a document of its own, also where ids are repeated or null. Null counts as the greatest id.
     """
-    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        first = ngram_components(docs, n=5, percent=80).where("component_id = doc_id").select("doc_id")
-        return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()))  # written, so that the numbers stay
-    groups = ngram_components(rows, n=5, percent=80, key="row_number").join(rows.select("row_number", "doc_id"), "row_number")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    first = groups.groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number"))
-    return rows.join(first, "row_number", "left_semi").select(*docs.columns)
+    rows, key = with_row_key(docs)
+    groups = ngram_components(rows, n=5, percent=80, key=key)
+    if key == "doc_id":
+        first = groups.where("component_id = doc_id").select(key)
+    else:
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+        first = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order)[key].alias(key))
+    return rows.join(first, key, "left_semi").select(*docs.columns)
 
 
 def leave_out_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents that hold a benchmark item; each row is judged by its own text, whatever its id."""
+    rows, key = with_row_key(docs)
+    found = find_contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key=key).select(key).distinct()
+    return rows.join(found, key, "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, as little-endian unsigned 32-bit integers, and how many there are."""
+    """Token ids of each row's text, as little-endian unsigned 32-bit integers, and how many there are; null has none."""
     ids = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
