@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import same_rows
-from tidecount.plans import archives, counts, eventtime, records, socket_lines, udfs, windows
+from tidecount.plans import archives, counts, eventtime, records, socket_lines, totals, udfs, windows
 
 WITH_SQL = [
     (counts.document_word_count, counts.DOCUMENT_WORD_COUNT_SQL),
@@ -58,6 +58,8 @@ WITH_SQL = [
     (archives.fan_out_write, archives.FAN_OUT_WRITE_SQL),
     (archives.hourly_word_count_avro_archive, archives.HOURLY_WORD_COUNT_AVRO_ARCHIVE_SQL),
     (archives.timed_running_count_hourly_avro, archives.TIMED_RUNNING_COUNT_HOURLY_AVRO_SQL),
+    (totals.incremental_hourly_totals, totals.INCREMENTAL_HOURLY_TOTALS_SQL),
+    (totals.trending_words, totals.TRENDING_WORDS_SQL),
     (archives.watermarked_daily_count_archives, archives.WATERMARKED_DAILY_COUNT_ARCHIVES_SQL),
 ]
 
