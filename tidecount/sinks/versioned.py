@@ -62,11 +62,15 @@ class VersionedTable:
         paths = [f"{self.base}/{folders[x]}/_part={x}" for x in wanted]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def apply(self, load: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
+    def replace(self, load: int, rows: DataFrame) -> bool:
+        """Like ``apply``, with ``rows`` in place of all that the table held."""
+        return self.apply(load, rows, None)
+
+    def apply(self, load: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None) -> bool:
         """Add a load and return True, or do nothing and return False if it was added before.
 
         Loads are numbered in the order they come. ``merge`` gets the load's rows together with all rows of the parts
-        they fall in, and returns what these parts hold from now on.
+        they fall in, and returns what these parts hold from now on. Without it, the rows replace the whole table.
         """
         version = self.version()
         if version["load"] is not None and load <= version["load"]:
@@ -74,9 +78,14 @@ class VersionedTable:
         rows = rows.persist()
         try:
             touched = [row[0] for row in rows.select(self.part).distinct().collect()]
+            if merge is None:
+                version["parts"], merge = {}, lambda new: new
+                held = rows
+            else:
+                held = self.read(touched).unionByName(rows)
             if touched:
                 folder = f"data/{load}-{uuid.uuid4().hex}"
-                merged = merge(self.read(touched).unionByName(rows)).withColumn("_part", F.col(self.part))
+                merged = merge(held).withColumn("_part", F.col(self.part))
                 merged.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.base}/{folder}")
                 version["parts"] |= {str(x): folder for x in touched}
         finally:
