@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import same_rows
-from tidecount.plans import archives, counts, eventtime, records, socket_lines, totals, udfs, windows
+from tidecount.plans import archives, counts, eventtime, records, socket_lines, totals, udfs, windows, words
 
 WITH_SQL = [
     (counts.document_word_count, counts.DOCUMENT_WORD_COUNT_SQL),
@@ -60,6 +60,8 @@ WITH_SQL = [
     (archives.timed_running_count_hourly_avro, archives.TIMED_RUNNING_COUNT_HOURLY_AVRO_SQL),
     (totals.incremental_hourly_totals, totals.INCREMENTAL_HOURLY_TOTALS_SQL),
     (totals.trending_words, totals.TRENDING_WORDS_SQL),
+    (words.word_pair_lift, words.WORD_PAIR_LIFT_SQL),
+    (words.reported_count_differences, words.REPORTED_COUNT_DIFFERENCES_SQL),
     (archives.watermarked_daily_count_archives, archives.WATERMARKED_DAILY_COUNT_ARCHIVES_SQL),
 ]
 
@@ -116,10 +118,22 @@ def test_size_bounded_parts(spark, sf01):
     assert max(r.bytes for r in parts) <= 4096 + 25000
 
 
-def test_user_functions(spark, sf01):
+def test_word_index(spark, sf01, duck, tmp_path):
+    feed, path = spark.read.parquet(f"{sf01}/text_lines.parquet"), str(tmp_path / "index")
+    words.write_word_index(feed, path)
+    want = {(w, o): n for w, o, n in duck.execute(words.WORD_INDEX_SQL).fetchall()}
+    assert {(r.word, r.origin): r.line_nos for r in spark.read.parquet(path).collect()} == want
+    found = words.look_up(spark, path, "The")
+    assert {(r.word, r.origin): r.line_nos for r in found.collect()} == {k: v for k, v in want.items() if k[0] == "the"}
+    assert "EqualTo(word,the)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_user_functions(spark, sf01, duck):
     tags = udfs.user_flat_map(spark, sf01)
-    assert tags.filter("tag = ''").count() == 0
-    fp = udfs.task_setup_map(spark, sf01)
-    assert fp.count() == spark.read.parquet(f"{sf01}/text_lines.parquet").count()
+    found = duck.execute("SELECT sum(len(regexp_extract_all(value, '[#@][A-Za-z0-9_]+'))) FROM text_lines").fetchone()[0]
+    assert found > 0 and tags.count() == found and tags.filter("tag = ''").count() == 0
+    traced = duck.execute("SELECT l.line_id, l.source_id, s.source_id AS traced_id, l.origin[length(s.uri) + 1:] AS place, true AS agrees FROM text_lines l JOIN line_sources s ON starts_with(l.origin, s.uri)").df()
+    ok, why = same_rows(udfs.task_setup_map(spark, sf01).toPandas(), traced)
+    assert ok, why
     window_rows = windows.window_apply(spark, sf01)
     assert window_rows.agg(F.sum("tokens")).first()[0] == eventtime.stamp_token_time(spark, sf01).count()

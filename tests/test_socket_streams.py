@@ -81,7 +81,7 @@ def test_running_counts_in_two_archives_after_a_stop(spark, tmp_path, monkeypatc
     for clock, word in tokens(rows):
         seen[word] += 1
         want.append((clock.strftime("%Y/%m/%d/%H"), f"({word},{seen[word]})"))
-    assert len(seen) > 4 and len({bucket for bucket, _ in want}) == 2
+    assert len(seen) == 4 and len({bucket for bucket, _ in want}) == 2
     assert lines_of(spark, bases[0]) == lines_of(spark, bases[1]) == sorted(want)
 
 

@@ -6,17 +6,21 @@ row by row.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import closing
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecount.operators.udf import flat_map_pandas, map_with_setup
 from tidecount.plans.common import lines
+from tidecount.sources.tables import read_table
 
 # A tag is '#' or '@' followed by a run of ASCII word characters.
 TAG_PATTERN = r"([#@])([A-Za-z0-9_]+)"
 
+# Addresses that every task may hold.
+MOST_ADDRESSES = 100_000
+
 
 def line_tags(batch: pd.DataFrame) -> pd.DataFrame:
     """User function: every ``#tag`` and ``@mention`` of each line, zero or more rows per line."""
@@ -26,8 +30,8 @@ def line_tags(batch: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"line_id": pd.Series([], dtype="int64"), "pos": pd.Series([], dtype="int64"),
                              "kind": pd.Series([], dtype="object"), "tag": pd.Series([], dtype="object")})
     exploded["pos"] = exploded.groupby(level=0).cumcount()
-    exploded["kind"] = exploded["found"].map(lambda t: "hashtag" if t[0] == "#" else "mention")
-    exploded["tag"] = exploded["found"].map(lambda t: t[1].lower())
+    exploded["kind"] = exploded["found"].str[0].map({"#": "hashtag", "@": "mention"})
+    exploded["tag"] = exploded["found"].str[1].str.lower()
     return exploded[["line_id", "pos", "kind", "tag"]].reset_index(drop=True)
 
 
@@ -37,51 +41,49 @@ def user_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     return flat_map_pandas(feed, line_tags, "line_id bigint, pos bigint, kind string, tag string")
 
 
-class LineFingerprinter:
-    """A per-task resource: a seeded hasher that fingerprints normalized line text.
+class AddressBook:
+    """Finds the source whose address an origin begins with; of several, the one with the longest address.
 
-    Opening it is the expensive part a task should do once (in a real job: a connection or a
-    loaded model); closing it reports how many lines the task saw.
+    Addresses are kept by length, so that a look-up tries one slice of the origin for each length there is.
     """
 
-    def __init__(self, seed: int = 0):
-        import xxhash
-
-        self._hasher = xxhash.xxh64
-        self.seed = seed
-        self.lines = 0
-
-    def fingerprint(self, texts: pd.Series) -> pd.Series:
-        self.lines += len(texts)
-        norm = texts.fillna("").str.strip().str.lower()
-        return norm.map(lambda t: self._hasher(t.encode("utf-8"), seed=self.seed).intdigest() >> 1)
+    def __init__(self, addresses: list[tuple[str, int]]) -> None:
+        self.by_length: dict[int, dict[str, int]] = {}
+        for address, source in sorted(addresses, reverse=True):  # of equal addresses, the smallest source stays
+            self.by_length.setdefault(len(address), {})[address] = source
+        self.lengths = sorted(self.by_length, reverse=True)
 
+    def find(self, origin: str) -> tuple[int | None, str]:
+        """The source, or None, and what follows its address."""
+        for length in self.lengths:
+            if (source := self.by_length[length].get(origin[:length])) is not None:
+                return source, origin[length:]
+        return None, origin
 
-@contextmanager
-def open_fingerprinter(seed: int = 0):
-    resource = LineFingerprinter(seed)
-    try:
-        yield resource
-    finally:
-        resource.lines = 0
+    def close(self) -> None:
+        self.by_length.clear()
 
 
-def fingerprint_batch(resource: LineFingerprinter, batch: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "line_id": batch["line_id"],
-            "source_id": batch["source_id"],
-            "fingerprint": resource.fingerprint(batch["value"]).astype("int64"),
-            "chars": batch["value"].str.len().fillna(0).astype("int64"),
-        }
-    )
+def trace_batch(book: AddressBook, batch: pd.DataFrame) -> pd.DataFrame:
+    """Each line's source by its origin, looked up once for every origin of the batch."""
+    codes, origins = pd.factorize(batch["origin"].fillna(""))
+    found = [book.find(origin) for origin in origins]
+    traced = pd.Series([source for source, _ in found], dtype="Int64").take(codes).reset_index(drop=True)
+    places = [place for _, place in found]
+    given = batch["source_id"].reset_index(drop=True)
+    return pd.DataFrame({"line_id": batch["line_id"].to_numpy(), "source_id": given, "traced_id": traced, "place": pd.Series(places, dtype="object").take(codes).to_numpy(), "agrees": (traced == given).fillna(False).astype(bool)})
 
 
 def task_setup_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Per line, a 63-bit fingerprint of its normalized text from a hasher opened once per task.
+    """Trace each line back to a source by its origin: (line_id, source_id, traced_id, place, agrees).
 
-    Equal fingerprints mark redelivered or repeated lines; ``chars`` is the text length.
+    Every task builds an index of the sources' addresses once, before its first line. ``place`` is what the origin says beyond
+    the address; ``agrees`` is false for lines filed under another source than the one they came from.
     """
-    feed = lines(spark, folder).select("line_id", "source_id", "value")
-    schema = "line_id bigint, source_id bigint, fingerprint bigint, chars bigint"
-    return map_with_setup(feed, open_fingerprinter, fingerprint_batch, schema)
+    found = read_table(spark, folder, "line_sources").select("uri", "source_id").limit(MOST_ADDRESSES + 1).collect()
+    if len(found) > MOST_ADDRESSES:
+        raise ValueError(f"more than {MOST_ADDRESSES} addresses; join them by Spark instead")
+    addresses = [(row.uri, row.source_id) for row in found]
+    feed = lines(spark, folder).select("line_id", "source_id", "origin")
+    schema = "line_id bigint, source_id bigint, traced_id bigint, place string, agrees boolean"
+    return map_with_setup(feed, lambda: closing(AddressBook(addresses)), trace_batch, schema)
