@@ -12,8 +12,8 @@ Spark's writer names directories ``key=value``. Archives here use bare paths suc
    by one task, sorted in arrival order, and Spark's commit protocol publishes the staged files
    only once the whole job has succeeded.
 2. **Publish.** Each staged file is renamed to ``<base>/<bucket>/file-part-<part>-<k>.<ext>``.
-   Names depend only on the data, so a retried publish overwrites instead of duplicating, and
-   the staging folder (made by this run) is removed afterwards.
+   Names depend only on the data, so a repeated publish finds the files of the earlier attempt and
+   keeps them, and the staging folder (made by this run) is removed afterwards.
 
 Renames are metadata operations on HDFS and copies on object stores; one rename per part file.
 """
@@ -85,7 +85,7 @@ def stage_and_publish(
 
     Returns the published paths. Fails if ``base`` already exists, unless ``batch_id`` is given:
     then the archive grows by one micro-batch, whose files are named
-    ``<prefix>-<batch_id>-<part>-<k>`` so that a retried batch overwrites its own files.
+    ``<prefix>-<batch_id>-<part>-<k>`` so that a repeated batch finds its own files.
     """
     base_path, fs = hadoop_path(spark, base)
     if batch_id is None and fs.exists(base_path):
@@ -113,8 +113,8 @@ def publish(
     """Rename staged ``_bucket=<b>/_part=<p>`` files into the bare layout, then drop the staging folder.
 
     Renames run from a small pool of driver threads (on object stores a rename is a copy). A
-    target left by an earlier attempt of the same write is replaced, so a retry never leaves
-    two copies of a part.
+    target left by an earlier attempt of the same write is complete, since it appeared by a
+    rename, and is kept; so a retry never leaves two copies of a part.
     """
     path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     _, fs = hadoop_path(spark, base)
@@ -136,10 +136,8 @@ def publish(
     def move(item: tuple[str, str, str]) -> str:
         src, _, target = item
         dst = path_cls(target)
-        if not fs.rename(path_cls(src), dst):
-            fs.delete(dst, False)
-            if not fs.rename(path_cls(src), dst):
-                raise OSError(f"could not publish {src} as {target}")
+        if not fs.exists(dst) and not fs.rename(path_cls(src), dst):
+            raise OSError(f"could not publish {src} as {target}")
         return target
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -149,6 +147,17 @@ def publish(
     return published
 
 
+def write_once(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``rows`` as Parquet to ``<folder>/<name>``, or keep what an earlier attempt has completed there."""
+    target, fs = hadoop_path(rows.sparkSession, f"{folder}/{name}")
+    if fs.exists(target):
+        return
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"  # readers of the folder skip such names
+    rows.write.parquet(draft)
+    if not fs.rename(hadoop_path(rows.sparkSession, draft)[0], target):
+        raise OSError(f"could not publish {draft} as {name}")
+
+
 def write_bucketed(
     df: DataFrame,
     base: str,

@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidecount.functions.render import json_text
 from tidecount.functions.timefmt import HOUR_BUCKET_PATTERN, format_utc_seconds, iso_event_micros, micros_to_seconds
 from tidecount.operators.tokenize import explode_tokens
-from tidecount.sinks.buckets import PART_BYTES_DEFAULT, write_bucketed
+from tidecount.sinks.buckets import PART_BYTES_DEFAULT, write_bucketed, write_once
 
 # Seconds past the last event time at which an end-of-input marker closes every window.
 MARKER_MARGIN = 10 * 86400
@@ -148,14 +148,14 @@ def archive_by_event_hour(
     """Continuously archive lines as JSON text in ``yyyy/MM/dd/HH`` folders of their event time.
 
     Each micro-batch is written by ``foreachBatch`` with file names carrying the batch id, so a
-    retried batch overwrites its own files and no line is archived twice. Lines without a valid
+    repeated batch finds its own files and no line is archived twice. Lines without a valid
     event time go, unchanged, to ``quarantine``; no lateness applies.
     """
     timed = with_event_time(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bad = batch.filter(F.col("time").isNull()).drop("time", "event_ts")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        write_once(bad, quarantine, f"batch={batch_id}")
         good = batch.filter(F.col("time").isNotNull()).withColumn(
             "line", json_text([("line_id", "line_id"), ("sent_at", "sent_at"), ("value", "value")])
         )

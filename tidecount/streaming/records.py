@@ -18,7 +18,7 @@ from tidecount.functions.timefmt import HOUR_BUCKET_PATTERN, floor_div, format_u
 from tidecount.operators.keyed import running_total
 from tidecount.operators.validate import split_valid
 from tidecount.sinks.avro import avro_options
-from tidecount.sinks.buckets import PART_BYTES_DEFAULT, write_bucketed
+from tidecount.sinks.buckets import PART_BYTES_DEFAULT, write_bucketed, write_once
 from tidecount.sinks.text import print_lines
 from tidecount.sinks.versioned import VersionedTable
 from tidecount.streaming.jobs import run_available
@@ -39,7 +39,7 @@ def archive_record_sums(stream: DataFrame, archive: str, sums: VersionedTable, q
 
     ``dt`` is that of the key's first record. Records with a null field go unchanged to ``quarantine``. Records arrive in
     the order of ``seq``. The archive of a micro-batch is complete before its sums are, and its files carry its number: if it
-    runs again, it either replaces its own files or finds itself done.
+    runs again, it either finds its own files or finds itself done.
     """
 
     def add(batch: DataFrame, number: int) -> None:
@@ -47,7 +47,7 @@ def archive_record_sums(stream: DataFrame, archive: str, sums: VersionedTable, q
             return
         batch = batch.persist()
         good, bad = split_valid(batch, ["word", "count", "seconds", "dt"])
-        bad.drop("seconds").write.mode("overwrite").parquet(f"{quarantine}/batch={number}")
+        write_once(bad.drop("seconds"), quarantine, f"batch={number}")
         good = good.select("seq", "word", "count", F.col("seconds").alias("time"), "dt", floor_div("seconds", 3600).alias("hour"))
         if not good.isEmpty():
             hours = [row.hour for row in good.select("hour").distinct().collect()]
