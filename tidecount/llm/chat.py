@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
+#: Characters of formatted text after which a task passes on what it has.
+BATCH_CHARS = 1 << 24
+
 #: Strings that mark turns, without their first character; in a text, a backslash is put before this rest.
 _CONTROL = r"s>|/s>|INST\]|/INST\]|ROLE |/ROLE\]"
 _PLAIN = re.compile(rf"([<\[])(\\*)(?={_CONTROL})")
@@ -74,7 +77,8 @@ def render(template: Template, turns: Sequence[Turn]) -> Rendered:
     for i, (role, _) in enumerate(turns):
         before, now = out.text, template(turns[: i + 1])
         one, other = (template([*turns[:i], (role, probe)]) for probe in "xy")
-        start = len(commonprefix([one, other]))
+        same = len(before) if one.startswith(before) and other.startswith(before) else 0
+        start = same + len(commonprefix([one[same:], other[same:]]))
         after = one[start + 1 :]
         known = now.startswith(before) and start >= len(before) and now.startswith(one[:start]) and now.endswith(after) and len(now) >= start + len(after)
         if out.rewritten_at is None and not known:
@@ -98,13 +102,18 @@ def format_conversations(rows: DataFrame, template: Template = instruction_templ
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, own in enumerate(batch.column(1)):
+            out, size, first = [], 0, 0
+            for i, own in enumerate(batch.column(1), 1):
                 said = [(x["role"], x["text"]) for x in own.as_py()]
                 done = render(template, said)
                 sure = done.rewritten_at is None
                 loss = [place for (who, _), place in zip(said, done.texts, strict=True) if sure and who == learn]
-                columns = [batch.column(0).slice(i, 1), pa.array([done.text]), pa.array([done.spans if sure else []], places), pa.array([loss], places), pa.array([done.rewritten_at], pa.int32())]
-                yield pa.record_batch(columns, ["key", "formatted", "spans", "loss", "rewritten_at"])
+                out.append((done.text, done.spans if sure else [], loss, done.rewritten_at))
+                size += len(done.text)
+                if size > BATCH_CHARS or i == batch.num_rows:
+                    columns = [pa.array(list(x), kind) for x, kind in zip(zip(*out, strict=True), (pa.string(), places, places, pa.int32()), strict=True)]
+                    yield pa.record_batch([batch.column(0).slice(first, len(out)), *columns], ["key", "formatted", "spans", "loss", "rewritten_at"])
+                    out, size, first = [], 0, i
 
     grouped = rows.groupBy(F.col(key).alias("key")).agg(turns.alias("turns"))
     kind = rows.schema[key].dataType.simpleString()
