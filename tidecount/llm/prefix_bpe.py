@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecount.llm.units import PATTERN, UnitEncoder, _ranges
+from tidecount.llm.workers import returning_memory
 
 _WHOLE = (1 << 31) - 1
 
@@ -202,7 +203,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, ids binary, decoded binary").withColumnRenamed("key", key)
+    return rows.mapInArrow(returning_memory(run), f"key {kind}, ids binary, decoded binary").withColumnRenamed("key", key)
 
 
 def _binary(data: bytes, at: np.ndarray) -> pa.Array:
