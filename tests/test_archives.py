@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidecount.functions.timefmt import format_utc_seconds
+from tidecount.plans.archives import write_event_hour_archive
 from tidecount.scratch import fresh_path
 from tidecount.sinks import avro as avro_sink
 from tidecount.sinks.buckets import write_bucketed
@@ -63,3 +67,30 @@ def test_codecs_are_named_in_headers(spark):
         files = [p for p, _ in list_files(spark, path) if p.endswith(".avro")]
         assert files and all(avro_sink.codec_of(spark, f) == ("null" if codec == "uncompressed" else codec) for f in files)
         assert avro_sink.read_avro(spark, path).count() == 100
+
+
+def test_a_stopped_archive_run_is_completed_by_repeating_it(spark, tmp_path):
+    """Some hours, and then the quarantine too, are missing after a stop that the test makes up."""
+    rows = [(i, 1, None if i == 7 else f"w{i % 2}", i, 1748908800 + i % 4 * 3600, f"note {i}") for i in range(20)]
+    tables = str(tmp_path / "tables")
+    spark.createDataFrame(rows, "seq bigint, source_id bigint, word string, count int, time bigint, dt string").write.parquet(f"{tables}/timed_counts.parquet")
+    spark.createDataFrame([(1, "s")], "source_id bigint, time_unit string").write.parquet(f"{tables}/line_sources.parquet")
+    base = str(tmp_path / "archive")
+    write_event_hour_archive(spark, tables, base, run="june")
+    whole, files = _buckets(spark, base), sorted(path for path, _ in list_files(spark, base))
+    assert len(whole) == 4 and sum(map(len, whole.values())) == 19
+
+    kept = files[0].removeprefix("file:")
+    before = os.stat(kept).st_mtime_ns
+    for path in files[2:]:
+        os.remove(path.removeprefix("file:"))
+    os.rename(f"{base}.quarantine", tmp_path / "elsewhere")
+    for _ in range(2):
+        write_event_hour_archive(spark, tables, base, run="june")
+        assert _buckets(spark, base) == whole and sorted(path for path, _ in list_files(spark, base)) == files
+        assert [r.seq for r in spark.read.parquet(f"{base}.quarantine").collect()] == [7]
+    assert os.stat(kept).st_mtime_ns == before
+    assert not [name for name in os.listdir(tmp_path) if "staging" in name or "draft" in name]
+    for other in ("july", None):
+        with pytest.raises(FileExistsError):
+            write_event_hour_archive(spark, tables, base, run=other)

@@ -32,7 +32,7 @@ from tidecount.plans import eventtime
 from tidecount.plans.common import line_chunk, lines, records_in_seconds, timed_lines, valid_archive_records
 from tidecount.scratch import fresh_path
 from tidecount.sinks import avro as avro_sink
-from tidecount.sinks.buckets import PART_BYTES_DEFAULT, PART_BYTES_PROCESSING_TIME, write_bucketed
+from tidecount.sinks.buckets import PART_BYTES_DEFAULT, PART_BYTES_PROCESSING_TIME, begin_archive, write_bucketed, write_once
 from tidecount.sinks.text import print_lines, read_csv, read_lines, write_csv, write_lines
 from tidecount.sources.files import exists, list_files, read_bucketed, relative_name
 from tidecount.sources.tables import read_table
@@ -59,15 +59,22 @@ def _records_in_seconds_all(spark: SparkSession, folder: str) -> DataFrame:
     return recs.withColumn("time_s", F.col("seconds")).drop("seconds")
 
 
-def write_event_hour_archive(spark: SparkSession, folder: str, base: str, max_bytes: int = PART_BYTES_DEFAULT) -> str:
+def write_event_hour_archive(
+    spark: SparkSession, folder: str, base: str, max_bytes: int = PART_BYTES_DEFAULT, run: str | None = None
+) -> str:
     """Route valid records, ``time`` in seconds, into hourly Avro buckets of their event time.
 
     Invalid records (a null field) go, unchanged, to ``<base>.quarantine``. Within a bucket,
-    files in name order and records in file order follow ``seq``.
+    files in name order and records in file order follow ``seq``. With the name of a ``run``, an
+    attempt that was stopped can be repeated: nothing is lost or written twice.
     """
     recs = _records_in_seconds_all(spark, folder)
     good, bad = split_valid(recs, ARCHIVE_COLUMNS)
-    _quarantine(bad, base)
+    begin_archive(spark, base, run)
+    if run is None:
+        _quarantine(bad, base)
+    else:
+        write_once(bad, *f"{base.rstrip('/')}.quarantine".rsplit("/", 1))
     good = good.select("seq", "word", "count", F.col("time_s").alias("time"), "dt")
     write_bucketed(
         good,
@@ -79,6 +86,7 @@ def write_event_hour_archive(spark: SparkSession, folder: str, base: str, max_by
         max_bytes=max_bytes,
         row_bytes=avro_record_bytes(),
         options=avro_sink.avro_options("uncompressed"),
+        run=run,
     )
     return base
 

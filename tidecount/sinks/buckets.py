@@ -80,17 +80,18 @@ def stage_and_publish(
     options: dict[str, str] | None = None,
     prefix: str = "file-part",
     batch_id: int | None = None,
+    run: str | None = None,
 ) -> list[str]:
     """Write rows carrying ``_bucket`` and ``_part`` as ``<base>/<bucket>/<prefix>-<part>-<k>.<ext>``.
 
-    Returns the published paths. Fails if ``base`` already exists, unless ``batch_id`` is given:
-    then the archive grows by one micro-batch, whose files are named
-    ``<prefix>-<batch_id>-<part>-<k>`` so that a repeated batch finds its own files.
+    Returns the published paths. Fails if ``base`` already exists, unless an earlier attempt of the
+    same ``run`` made it (see :func:`begin_archive`) or ``batch_id`` is given: then the archive grows
+    by one micro-batch, whose files are named ``<prefix>-<batch_id>-<part>-<k>`` so that a repeated
+    batch finds its own files.
     """
-    base_path, fs = hadoop_path(spark, base)
-    if batch_id is None and fs.exists(base_path):
-        raise FileExistsError(base)
-    if batch_id is not None:
+    if batch_id is None:
+        begin_archive(spark, base, run)
+    else:
         prefix = f"{prefix}-{batch_id}"
     staging = f"{base.rstrip('/')}.staging-{uuid.uuid4().hex}"
     out = (
@@ -107,6 +108,22 @@ def stage_and_publish(
     return publish(spark, staging, base, ext, prefix)
 
 
+def begin_archive(spark: SparkSession, base: str, run: str | None = None) -> None:
+    """Claim ``base`` for a new archive; fail if it exists, unless the same ``run`` has claimed it before.
+
+    The name of a run stands for its input and settings. An attempt that was stopped can then be repeated: it keeps the
+    files already published and adds those that are missing. The claim is an empty file ``<base>.run-<run>``.
+    """
+    path, fs = hadoop_path(spark, base)
+    claim = None if run is None else hadoop_path(spark, f"{base.rstrip('/')}.run-{run}")[0]
+    if claim is not None and fs.exists(claim):
+        return
+    if fs.exists(path):
+        raise FileExistsError(base)
+    if claim is not None:
+        fs.create(claim).close()
+
+
 def publish(
     spark: SparkSession, staging: str, base: str, ext: str, prefix: str = "file-part", threads: int = 16
 ) -> list[str]:
@@ -170,15 +187,17 @@ def write_bucketed(
     options: dict[str, str] | None = None,
     ext: str | None = None,
     batch_id: int | None = None,
+    run: str | None = None,
 ) -> list[str]:
     """Write ``data_cols`` of ``df`` into a bare bucketed archive under ``base``; return the file paths.
 
     ``order`` is the arrival order kept inside each part file; ``row_bytes`` estimates a row's
     stored size for rolling (default: UTF-8 length of the single text column plus its line
-    break). Text archives take exactly one string column.
+    break). Text archives take exactly one string column. With the name of a ``run``, an attempt that
+    was stopped can be repeated.
     """
     if row_bytes is None:
         row_bytes = F.octet_length(F.col(data_cols[0])) + 1
     parted = with_parts(df, bucket, row_bytes, order, max_bytes)
     ext = ext or ("avro" if fmt == "avro" else "txt" if fmt == "text" else fmt)
-    return stage_and_publish(df.sparkSession, parted, data_cols, base, fmt, order, ext, options, batch_id=batch_id)
+    return stage_and_publish(df.sparkSession, parted, data_cols, base, fmt, order, ext, options, batch_id=batch_id, run=run)
