@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidecount.functions.timefmt import format_utc_seconds
-from tidecount.plans.archives import write_event_hour_archive
-from tidecount.scratch import fresh_path
+from tidecount.plans.archives import timed_running_count_hourly_avro, write_event_hour_archive
+from tidecount.scratch import checkpoint_root, fresh_path
 from tidecount.sinks import avro as avro_sink
 from tidecount.sinks.buckets import write_bucketed
 from tidecount.sources.files import list_files, read_bucketed
@@ -94,3 +94,14 @@ def test_a_stopped_archive_run_is_completed_by_repeating_it(spark, tmp_path):
     for other in ("july", None):
         with pytest.raises(FileExistsError):
             write_event_hour_archive(spark, tables, base, run=other)
+
+
+def test_timed_running_counts_leave_only_their_archive(spark, tmp_path):
+    """Sixty made-up lines: what the job writes on its way to the archive must not stay beside it."""
+    lines = [(i, f"2025-06-02T1{i % 3}:00:0{i % 2}Z", "the cat and the hat") for i in range(60)]
+    spark.createDataFrame(lines, "line_id bigint, sent_at string, value string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    rows = timed_running_count_hourly_avro(spark, str(tmp_path), console=False)
+    assert [x.split("-")[:3] for x in set(os.listdir(root)) - before] == [["timed", "running", "avro"]]
+    assert rows.count() == 300 and rows.where("word = 'the'").groupBy("time").agg(F.max("count")).collect()[0][1] == 20

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from tidecount.functions.render import pair_text
-from tidecount.operators.keyed import merge_first, running_total
+from tidecount.operators.keyed import merge_first, running_count_within, running_total
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.sources.tables import literal_lines
 
@@ -31,6 +31,18 @@ def test_hot_key_over_many_chunks_matches_brute_force(spark):
     assert {r.seq: r.total for r in got} == expected
 
 
+def test_counts_within_seconds_match_brute_force_when_one_is_crowded(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice("abc"), rng.choice([7, 7, 7, *range(40)])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "seq bigint, word string, time bigint")
+    expected, totals = {}, {}
+    for seq, *key in rows:
+        expected[seq] = totals[tuple(key)] = totals.get(tuple(key), 0) + 1
+    for most in (100, 10_000):
+        got = running_count_within(df, "time", ["word"], ["seq"], most=most).collect()
+        assert {r.seq: r["count"] for r in got} == expected
+
+
 def test_carry_takes_first_row_of_key(spark):
     rows = [(5, "a", 1, "x5"), (1, "a", 2, "x1"), (3, "b", 3, "y3"), (9, "a", 4, "x9"), (2, "b", 5, "y2")]
     df = spark.createDataFrame(rows, "seq bigint, key string, v bigint, tag string")
