@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidecount.operators.keyed import running_total
@@ -75,3 +76,21 @@ def test_daily_counts_flush_at_end_of_input(spark, tmp_path):
     # Day 3 is emitted only thanks to the end-of-input marker.
     assert got[("cat", "2025-06-03")] == 2 and got[("hat", "2025-06-03")] == 1
     assert spark.read.parquet(out).filter(F.col("window_start") > F.lit("2025-06-05")).count() == 0
+
+
+class _State:
+    """Stands in for the state of one group of keys."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_counts_all_words_of_a_group():
+    state, fn = _State(), jobs._running_fn(["word"], ["pos"], "count")
+    first = pd.concat(fn((0,), iter([pd.DataFrame({"_group": 0, "pos": [2, 0, 1], "word": ["b", "a", "b"]})]), state))
+    assert list(first.itertuples(index=False, name=None)) == [(0, "a", 1), (1, "b", 1), (2, "b", 2)]
+    later = pd.concat(fn((0,), iter([pd.DataFrame({"_group": 0, "pos": [3, 4], "word": ["c", "b"]})]), state))
+    assert list(later["count"]) == [1, 3]
+    assert dict(zip(*state.get)) == {"a": 1, "b": 3, "c": 1}

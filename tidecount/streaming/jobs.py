@@ -6,7 +6,7 @@ streaming DataFrame or a started query. State lives in Spark's state store and s
 restarts through the query's checkpoint.
 
 * Running counts emit one row per token, not one per key: ``applyInPandasWithState`` keeps the
-  per-word total and numbers the word's tokens of each micro-batch in arrival order.
+  totals of a group of words and numbers each word's tokens of a micro-batch in arrival order.
 * Per-batch totals number the ``batch_id`` values inside a micro-batch, so the result does not
   depend on how many source batches a micro-batch takes.
 * Watermarked daily windows use Spark's own aggregation in append mode; end of input is
@@ -33,6 +33,10 @@ from tidecount.sinks.buckets import PART_BYTES_DEFAULT, write_bucketed, write_on
 # Seconds past the last event time at which an end-of-input marker closes every window.
 MARKER_MARGIN = 10 * 86400
 
+# Keys of a running count are dealt to so many groups. A micro-batch costs one Python call for each group, however many
+# different words it has.
+KEY_GROUPS = 256
+
 
 def with_event_time(lines: DataFrame) -> DataFrame:
     """Add ``time`` (epoch seconds of ``sent_at``, null when it does not parse) and ``event_ts``."""
@@ -64,27 +68,42 @@ def end_marker(spark: SparkSession, last_time: int, schema) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def _running_fn(order: Sequence[str], out: str) -> Callable:
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(list(order), kind="stable")
-        rows[out] = total + np.arange(1, len(rows) + 1, dtype="int64")
-        state.update((int(total + len(rows)),))
+def _running_fn(keys: Sequence[str], order: Sequence[str], out: str) -> Callable:
+    """Number a group's rows per key, from the totals in its state."""
+    keys = list(keys)
+
+    def fn(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *names, counts = state.get if state.exists else ([[] for _ in keys] + [[]])
+        totals = dict(zip(zip(*names), counts))
+        rows = pd.concat(list(batches), ignore_index=True).drop(columns="_group").sort_values(list(order), kind="stable")
+        by_key = rows.groupby(keys, sort=False, dropna=False)
+        number = by_key.ngroup().to_numpy()
+        found = list(rows.drop_duplicates(keys)[keys].itertuples(index=False, name=None))  # in the order of their numbers
+        before = np.array([totals.get(key, 0) for key in found], dtype="int64")
+        rows[out] = before[number] + by_key.cumcount().to_numpy() + 1
+        totals.update(zip(found, (before + np.bincount(number)).tolist()))
+        state.update((*map(list, zip(*totals)), list(totals.values())))
         yield rows
 
     return fn
 
 
+def _counted(tokens: DataFrame, keys: Sequence[str], fn: Callable, out: str, mode: str) -> DataFrame:
+    """Call ``fn`` once for each of ``KEY_GROUPS`` groups of keys; a group's state holds the totals of its keys."""
+    schema = T.StructType([*tokens.schema.fields, T.StructField(out, T.LongType())])
+    totals = [T.StructField(f"_{i}", T.ArrayType(tokens.schema[key].dataType)) for i, key in enumerate(keys)]
+    state = T.StructType([*totals, T.StructField("_totals", T.ArrayType(T.LongType()))])
+    grouped = tokens.withColumn("_group", F.pmod(F.hash(*keys), F.lit(KEY_GROUPS))).groupBy("_group")
+    return grouped.applyInPandasWithState(fn, schema, state, mode, GroupStateTimeout.NoTimeout)
+
+
 def running_counts(tokens: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "count") -> DataFrame:
     """Streaming running count: one output row per token with its key's count so far (append mode).
 
     Within a micro-batch a key's tokens are numbered in ``order``; across micro-batches the
     total continues from the state store, so counts never reset and survive restarts.
     """
-    schema = T.StructType([*tokens.schema.fields, T.StructField(out, T.LongType())])
-    return tokens.groupBy(*keys).applyInPandasWithState(
-        _running_fn(order, out), schema, "total long", "append", GroupStateTimeout.NoTimeout
-    )
+    return _counted(tokens, keys, _running_fn(keys, order, out), out, "append")
 
 
 def _batch_totals_fn(batch_col: str, key: str, out: str) -> Callable:
