@@ -68,8 +68,8 @@ def end_marker(spark: SparkSession, last_time: int, schema) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def _running_fn(keys: Sequence[str], order: Sequence[str], out: str) -> Callable:
-    """Number a group's rows per key, from the totals in its state."""
+def _running_fn(keys: Sequence[str], order: Sequence[str], out: str, last_of: Sequence[str] = ()) -> Callable:
+    """Number a group's rows per key, from the totals in its state; with ``last_of``, keep the last row of each such value."""
     keys = list(keys)
 
     def fn(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,7 +83,7 @@ def _running_fn(keys: Sequence[str], order: Sequence[str], out: str) -> Callable
         rows[out] = before[number] + by_key.cumcount().to_numpy() + 1
         totals.update(zip(found, (before + np.bincount(number)).tolist()))
         state.update((*map(list, zip(*totals)), list(totals.values())))
-        yield rows
+        yield rows.drop_duplicates([*keys, *last_of], keep="last") if last_of else rows
 
     return fn
 
@@ -106,24 +106,10 @@ def running_counts(tokens: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _counted(tokens, keys, _running_fn(keys, order, out), out, "append")
 
 
-def _batch_totals_fn(batch_col: str, key: str, out: str) -> Callable:
-    def fn(keys, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True)
-        per_batch = rows.groupby(batch_col, sort=True).size()
-        running = total + per_batch.cumsum()
-        state.update((int(running.iloc[-1]),))
-        yield pd.DataFrame({batch_col: per_batch.index.astype("int64"), key: keys[0], out: running.values.astype("int64")})
-
-    return fn
-
-
 def batch_totals(tokens: DataFrame, key: str = "word", batch_col: str = "batch_id", out: str = "count") -> DataFrame:
     """Per source batch and key touched in it, the key's total over all batches so far (update mode)."""
-    schema = f"{batch_col} long, {key} string, {out} long"
-    return tokens.groupBy(key).applyInPandasWithState(
-        _batch_totals_fn(batch_col, key, out), schema, "total long", "update", GroupStateTimeout.NoTimeout
-    )
+    fn = _running_fn([key], [batch_col], out, last_of=[batch_col])
+    return _counted(tokens.select(F.col(batch_col).cast("long"), key), [key], fn, out, "update")
 
 
 def line_tokens(lines: DataFrame, keep: Sequence[str] = ("line_id", "batch_id")) -> DataFrame:
