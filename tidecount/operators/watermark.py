@@ -33,11 +33,13 @@ def replay_watermark(
     out: str = "watermark",
     chunk: Column | None = None,
     chunks: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest non-null ``time`` among rows with a smaller ``order``, minus ``delay``.
 
     ``order`` must be an integer column (rows that tie on it do not see each other). ``out`` is
-    null while no earlier row has a time.
+    null while no earlier row has a time. ``partitions`` is how many partitions share the ranges
+    (default: the session's shuffle partitions).
     """
     if chunk is None:
         chunk = range_chunk(df, order, chunks)
@@ -48,7 +50,8 @@ def replay_watermark(
         F.max("_cmax").over(Window.orderBy("_wchunk").rowsBetween(_UNBOUNDED, -1)).alias("_prior"),
     )
     inside = Window.partitionBy("_wchunk").orderBy(F.col(order)).rangeBetween(_UNBOUNDED, -1)
-    local = base.withColumn("_lmax", F.max(time).over(inside))
+    shared = base if partitions is None else base.repartition(partitions, "_wchunk")
+    local = shared.withColumn("_lmax", F.max(time).over(inside))
     joined = local.join(sized_broadcast(prior), on="_wchunk", how="inner")
     return joined.withColumn(out, F.greatest("_prior", "_lmax") - F.lit(delay)).drop("_wchunk", "_lmax", "_prior")
 

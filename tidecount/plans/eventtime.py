@@ -21,7 +21,7 @@ from tidecount.functions.timefmt import (
 )
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.operators.watermark import DAY, HOUR, is_late, replay_watermark
-from tidecount.plans.common import line_chunk, lines, record_chunk, records_in_seconds, timed_lines
+from tidecount.plans.common import line_chunk, line_partitions, lines, record_chunk, records_in_seconds, timed_lines
 
 # Parsing of producer time text in DuckDB: the same strict pattern, with impossible dates and
 # times rejected by a strict parse of the zero-padded fields.
@@ -161,7 +161,7 @@ GROUP BY 1, 2
 def _watermarked_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Lines with ``time`` and the replayed one-hour ``watermark`` in ``line_id`` order."""
     timed = timed_lines(spark, folder, "line_id", *cols)
-    return replay_watermark(timed, "time", "line_id", HOUR, chunk=line_chunk(spark, folder))
+    return replay_watermark(timed, "time", "line_id", HOUR, chunk=line_chunk(spark, folder), partitions=line_partitions(spark, folder))
 
 
 def parse_sent_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,16 +238,25 @@ def source_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("behind_share", F.col("behind") / F.col("lines"))
 
 
-def on_time_tokens(spark: SparkSession, folder: str, window: int = DAY) -> DataFrame:
-    """Tokens of lines with a time whose ``window``-second event-time window was still open on arrival."""
+def on_time_lines(spark: SparkSession, folder: str, window: int = DAY) -> DataFrame:
+    """Lines with a time whose ``window``-second event-time window was still open on arrival."""
     wm = _watermarked_lines(spark, folder, "value").filter(F.col("time").isNotNull())
-    on_time = wm.filter(~is_late("time", "watermark", window))
-    return explode_tokens(on_time, "value", keep=["line_id", "time"])
+    return wm.filter(~is_late("time", "watermark", window))
+
+
+def on_time_tokens(spark: SparkSession, folder: str, window: int = DAY) -> DataFrame:
+    """Tokens of the lines that were on time."""
+    return explode_tokens(on_time_lines(spark, folder, window), "value", keep=["line_id", "time"])
 
 
 def daily_count_by_word_and_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily window counts keyed by word and exact event second, late tokens dropped (one-hour watermark)."""
-    toks = on_time_tokens(spark, folder)
+    """Daily window counts keyed by word and exact event second, late tokens dropped (one-hour watermark).
+
+    Nearly every token has a key of its own. So the lines of a second are brought together before they are cut into tokens:
+    they take less room than half-counted tokens, and there are more partitions for more lines.
+    """
+    together = on_time_lines(spark, folder).repartition(line_partitions(spark, folder), "time")
+    toks = explode_tokens(together, "value", keep=["time"])
     day = F.timestamp_seconds(floor_div("time", DAY) * DAY)
     return toks.groupBy("word", "time").agg(F.count(F.lit(1)).alias("count")).select(
         "word", "time", day.alias("window_start"), "count"
