@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tidecount.plans import eventtime
+from tidecount.plans import eventtime, windows
 from tidecount.sources import tables
 
 LINES = 120
@@ -21,8 +21,13 @@ def feed(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [eventtime.daily_count_by_word_and_time])
+@pytest.mark.parametrize("query", [eventtime.daily_count_by_word_and_time, windows.clock_tumbling_count])
 def test_counts_per_second(spark, feed, query):
     found = query(spark, feed)
     assert found.rdd.getNumPartitions() == LINES // 4
     assert found.count() == 2 * LINES and found.agg(F.sum("count")).first()[0] == 3 * LINES
+
+
+def test_longer_clock_windows(spark, feed):
+    found = windows.clock_tumbling_count(spark, feed, size=60)
+    assert sorted(r["count"] for r in found.where("word = 'the'").collect()) == [60, 60]

@@ -16,7 +16,7 @@ from tidecount.functions.tokens import tokens
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.operators import windows as W
 from tidecount.operators.windows import EventWindows, window_counts
-from tidecount.plans.common import lines, record_chunk, records_in_seconds, timed_lines
+from tidecount.plans.common import record_chunk, records_in_seconds, second_counts, timed_lines
 from tidecount.plans.eventtime import PARSED_LINES_CTE, RECORD_SECONDS_CTE
 from tidecount.sources.tables import read_table
 
@@ -105,10 +105,10 @@ def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def clock_tumbling_count(spark: SparkSession, folder: str, size: int = 1) -> DataFrame:
     """Per-word token counts in tumbling processing-time windows of ``size`` seconds (clock: ``received_at``)."""
-    feed = lines(spark, folder)
-    toks = feed.select("received_at", F.explode(tokens("value")).alias("word"))
-    seconds = floor_div(F.unix_micros("received_at"), 1_000_000)
-    counted = window_counts(toks, ["word"], EventWindows(seconds, size))
+    counts, windows = second_counts(spark, folder), EventWindows("second", size)
+    if size == 1:  # each second is a window, already counted
+        return counts.select("word", *windows.bounds("second"), "count")
+    counted = window_counts(counts, ["word"], windows, "count")
     return counted.select("word", "window_start", "window_end", "count")
 
 
