@@ -28,6 +28,12 @@ def test_counts_per_second(spark, feed, query):
     assert found.count() == 2 * LINES and found.agg(F.sum("count")).first()[0] == 3 * LINES
 
 
+def test_window_function(spark, feed):
+    found = windows.window_apply(spark, feed)
+    assert found.rdd.getNumPartitions() == LINES // 4
+    assert {r.word: (r.lines, r.tokens) for r in found.collect()} == {"the": (LINES, LINES)} | {f"w{i}": (1, 2) for i in range(LINES)}
+
+
 def test_longer_clock_windows(spark, feed):
     found = windows.clock_tumbling_count(spark, feed, size=60)
     assert sorted(r["count"] for r in found.where("word = 'the'").collect()) == [60, 60]

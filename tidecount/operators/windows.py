@@ -153,6 +153,7 @@ def window_apply(
     windows: EventWindows,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run ``fn`` over whole key windows; it returns any number of rows of ``schema``.
 
@@ -160,11 +161,13 @@ def window_apply(
     sorted inside each partition. ``fn`` then receives Arrow batches as pandas DataFrames that
     hold one or more *complete* key windows (a window cut by a batch boundary is carried over to
     the next call), so it can work on many groups per call, for example with ``groupby``. One
-    call holds at most one batch plus one carried window in memory.
+    call holds at most one batch plus one carried window in memory. ``partitions`` is how many
+    partitions share the windows (default: the session's shuffle partitions).
     """
     framed = windows.assign(df).select("*", *windows.bounds()).drop("_ws")
     group_cols = [*keys, "window_start"]
-    ordered = framed.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    shared = framed.repartition(*group_cols) if partitions is None else framed.repartition(partitions, *group_cols)
+    ordered = shared.sortWithinPartitions(*group_cols)
 
     def run(batches):
         def of_window(rows: pd.DataFrame, one: pd.Series) -> pd.Series:

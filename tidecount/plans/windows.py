@@ -16,7 +16,7 @@ from tidecount.functions.tokens import tokens
 from tidecount.operators.tokenize import explode_tokens
 from tidecount.operators import windows as W
 from tidecount.operators.windows import EventWindows, window_counts
-from tidecount.plans.common import record_chunk, records_in_seconds, second_counts, timed_lines
+from tidecount.plans.common import line_partitions, record_chunk, records_in_seconds, second_counts, timed_lines
 from tidecount.plans.eventtime import PARSED_LINES_CTE, RECORD_SECONDS_CTE
 from tidecount.sources.tables import read_table
 
@@ -184,10 +184,12 @@ def window_apply(spark: SparkSession, folder: str, size: int = 3600) -> DataFram
     function sees one row per line that used the word, not one per token. It receives whole
     word windows, several at a time, and summarises them with one vectorized ``groupby``.
     """
-    toks = _timed_tokens(spark, folder)
+    n = line_partitions(spark, folder)
+    timed = timed_lines(spark, folder, "line_id", "value").filter(F.col("time").isNotNull()).repartition(n, "line_id")
+    toks = explode_tokens(timed, "value", keep=["line_id", "time"])
     per_line = toks.groupBy("word", "line_id", "time").agg(F.count(F.lit(1)).alias("tokens"))
     schema = "word string, window_start timestamp, lines bigint, tokens bigint, max_per_line bigint, first_line_id bigint"
-    return W.window_apply(per_line, ["word"], EventWindows("time", size), _line_summary, schema)
+    return W.window_apply(per_line, ["word"], EventWindows("time", size), _line_summary, schema, n)
 
 
 def event_hourly_value_sum(spark: SparkSession, folder: str, key: str = "event_type", value: str = "value") -> DataFrame:
