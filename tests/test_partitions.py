@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tidecount.plans import eventtime, windows
+from tidecount.plans import eventtime, windows, words
 from tidecount.sources import tables
 
 LINES = 120
@@ -37,3 +37,10 @@ def test_window_function(spark, feed):
 def test_longer_clock_windows(spark, feed):
     found = windows.clock_tumbling_count(spark, feed, size=60)
     assert sorted(r["count"] for r in found.where("word = 'the'").collect()) == [60, 60]
+
+
+def test_word_index(spark, feed, tmp_path):
+    path = str(tmp_path / "index")
+    words.write_word_index(spark.read.parquet(f"{feed}/text_lines.parquet"), path)
+    assert len(list((tmp_path / "index").glob("*.parquet"))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(path).count() == LINES + 7

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidecount.functions.tokens import tokens
 from tidecount.plans.common import lines, records
 from tidecount.scratch import fresh_path
+from tidecount.sources.tables import partitions_for, read_table
 
 WORD_PAIR_LIFT_SQL = """
 WITH w AS (SELECT regexp_extract_all(lower(value), '[A-Za-z0-9_]+') AS w FROM text_lines),
@@ -64,10 +65,15 @@ def reported_count_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_word_index(feed: DataFrame, path: str) -> None:
-    """Write which lines of each origin hold each word, in the order of words, so that a look-up skips all other files."""
-    held = feed.select("origin", "line_no", F.explode(F.array_distinct(tokens("value"))).alias("word")).distinct()
-    listed = held.groupBy("word", "origin").agg(F.sort_array(F.collect_list("line_no")).alias("line_nos"))
-    listed.repartitionByRange("word", "origin").sortWithinPartitions("word", "origin").write.parquet(path)
+    """Write which lines of each origin hold each word, in the order of words, so that a look-up skips all other files.
+
+    Deliveries of a line are brought together before it is cut into words. More lines make more partitions, not larger ones.
+    """
+    n = partitions_for(feed)
+    held = feed.select("origin", "line_no", "value").repartition(n, "origin", "line_no")
+    held = held.select("origin", "line_no", F.explode(F.array_distinct(tokens("value"))).alias("word")).distinct()
+    listed = held.repartitionByRange(n, "word", "origin").groupBy("word", "origin").agg(F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    listed.sortWithinPartitions("word", "origin").write.parquet(path)
 
 
 def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
@@ -78,5 +84,5 @@ def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
 def word_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the whole feed, written and read back."""
     path = fresh_path(spark, "word-index")
-    write_word_index(lines(spark, folder), path)
+    write_word_index(read_table(spark, folder, "text_lines"), path)
     return spark.read.parquet(path)
