@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tidecount.plans import eventtime, windows, words
+from tidecount.plans import archives, eventtime, windows, words
 from tidecount.sources import tables
 
 LINES = 120
@@ -44,3 +44,8 @@ def test_word_index(spark, feed, tmp_path):
     words.write_word_index(spark.read.parquet(f"{feed}/text_lines.parquet"), path)
     assert len(list((tmp_path / "index").glob("*.parquet"))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.read.parquet(path).count() == LINES + 7
+
+
+def test_archives(spark, feed):
+    per_second = archives.per_second_count_clock_buckets(spark, feed)
+    assert per_second.count() == 2 * LINES and per_second.where("line = '(the,1)'").count() == LINES
