@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidecount.plans import archives, eventtime, windows, words
+from tidecount.sinks import buckets
 from tidecount.sources import tables
 
 LINES = 120
@@ -46,6 +47,12 @@ def test_word_index(spark, feed, tmp_path):
     assert spark.read.parquet(path).count() == LINES + 7
 
 
-def test_archives(spark, feed):
+def test_archives(spark, feed, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_TASK", 64)
+    rows = spark.range(1000).select("id", F.format_string("line %05d", "id").alias("line"))
+    parted, tasks = buckets.with_parts(rows, F.lit("2025/06/02/00"), F.lit(11), ["id"], 110)
+    assert tasks == 172 and parted.select("_part").distinct().count() == 100
     per_second = archives.per_second_count_clock_buckets(spark, feed)
     assert per_second.count() == 2 * LINES and per_second.where("line = '(the,1)'").count() == LINES
+    daily = archives.watermarked_daily_count_archives(spark, feed, console=False)
+    assert daily.groupBy("target").count().orderBy("target").collect() == [(1, 2 * LINES), (2, 2 * LINES)]

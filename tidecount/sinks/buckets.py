@@ -39,6 +39,9 @@ MIB = 1024 * 1024
 PART_BYTES_PROCESSING_TIME = 128 * MIB
 PART_BYTES_DEFAULT = 400 * MIB
 
+# Bytes of records that a task sorts and writes, as long as no part is larger.
+BYTES_PER_TASK = 32 * MIB
+
 _STAGED = re.compile(r"_bucket=([^/]*)/_part=(\d+)/part-(\d+)-[^/]*?\.c(\d+)[^/]*$")
 
 
@@ -49,24 +52,26 @@ def with_parts(
     order: Sequence[str],
     max_bytes: int,
     chunks: int | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Add ``_bucket`` and ``_part``: the bucket path and the size-bounded part index of each row.
 
-    One aggregate finds the buckets larger than the bound (at most total size / bound of
+    Also returns how many tasks should write the rows: more for larger archives, so that no task sorts ever more parts. One aggregate finds the buckets larger than the bound (at most total size / bound of
     them). When there are none, every bucket is one part; otherwise only rows of those buckets
     go through the running size total.
     """
     rows = df.withColumn("_bucket", bucket).withColumn("_bytes", row_bytes.cast("bigint"))
     sizes = rows.groupBy("_bucket").agg(F.sum("_bytes").alias("_bucket_bytes"))
+    total, largest = sizes.agg(F.sum("_bucket_bytes"), F.max("_bucket_bytes")).first()
+    tasks = -(-(total or 0) // BYTES_PER_TASK)
+    if (largest or 0) <= max_bytes:
+        return rows.withColumn("_part", F.lit(0).cast("bigint")).drop("_bytes"), tasks
     big = sizes.filter(F.col("_bucket_bytes") > max_bytes).select("_bucket", F.lit(True).alias("_big"))
-    if big.isEmpty():
-        return rows.withColumn("_part", F.lit(0).cast("bigint")).drop("_bytes")
     marked = rows.join(sized_broadcast(big), on="_bucket", how="left")
     small = marked.filter(F.col("_big").isNull()).withColumn("_part", F.lit(0).cast("bigint"))
     large = marked.filter(F.col("_big").isNotNull())
     large = running_total(large, ["_bucket"], order, value="_bytes", out="_upto", chunks=chunks)
     large = large.withColumn("_part", floor_div(F.col("_upto") - F.col("_bytes"), max_bytes)).drop("_upto")
-    return small.unionByName(large).drop("_bytes", "_big")
+    return small.unionByName(large).drop("_bytes", "_big"), tasks
 
 
 def stage_and_publish(
@@ -81,21 +86,23 @@ def stage_and_publish(
     prefix: str = "file-part",
     batch_id: int | None = None,
     run: str | None = None,
+    tasks: int = 0,
 ) -> list[str]:
     """Write rows carrying ``_bucket`` and ``_part`` as ``<base>/<bucket>/<prefix>-<part>-<k>.<ext>``.
 
     Returns the published paths. Fails if ``base`` already exists, unless an earlier attempt of the
     same ``run`` made it (see :func:`begin_archive`) or ``batch_id`` is given: then the archive grows
     by one micro-batch, whose files are named ``<prefix>-<batch_id>-<part>-<k>`` so that a repeated
-    batch finds its own files.
+    batch finds its own files. ``tasks`` is how many tasks write them, if more than the session's shuffle partitions.
     """
     if batch_id is None:
         begin_archive(spark, base, run)
     else:
         prefix = f"{prefix}-{batch_id}"
     staging = f"{base.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    few = tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = (
-        parted.repartition("_bucket", "_part")
+        parted.repartition(*([] if few else [tasks]), "_bucket", "_part")
         .sortWithinPartitions("_bucket", "_part", *order)
         .select(*data_cols, "_bucket", "_part")
         .write.mode("errorifexists")
@@ -198,6 +205,6 @@ def write_bucketed(
     """
     if row_bytes is None:
         row_bytes = F.octet_length(F.col(data_cols[0])) + 1
-    parted = with_parts(df, bucket, row_bytes, order, max_bytes)
+    parted, tasks = with_parts(df, bucket, row_bytes, order, max_bytes)
     ext = ext or ("avro" if fmt == "avro" else "txt" if fmt == "text" else fmt)
-    return stage_and_publish(df.sparkSession, parted, data_cols, base, fmt, order, ext, options, batch_id=batch_id, run=run)
+    return stage_and_publish(df.sparkSession, parted, data_cols, base, fmt, order, ext, options, batch_id=batch_id, run=run, tasks=tasks)
