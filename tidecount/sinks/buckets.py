@@ -181,13 +181,16 @@ def rename_all(spark: SparkSession, moves: Sequence[tuple[str, str]], threads: i
         return list(pool.map(move, moves))
 
 
-def write_once(rows: DataFrame, folder: str, name: str) -> None:
-    """Write ``rows`` as Parquet to ``<folder>/<name>``, or keep what an earlier attempt has completed there."""
+def write_once(rows: DataFrame, folder: str, name: str, *parts: str) -> None:
+    """Write ``rows`` as Parquet to ``<folder>/<name>``, or keep what an earlier attempt has completed there.
+
+    With ``parts``, rows that differ in these columns go to folders of their own.
+    """
     target, fs = hadoop_path(rows.sparkSession, f"{folder}/{name}")
     if fs.exists(target):
         return
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"  # readers of the folder skip such names
-    rows.write.parquet(draft)
+    rows.write.partitionBy(*parts).parquet(draft)
     if not fs.rename(hadoop_path(rows.sparkSession, draft)[0], target):
         raise OSError(f"could not publish {draft} as {name}")
 
