@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidecount.operators.keyed import running_total
 from tidecount.operators.tokenize import explode_tokens
+from tidecount.sources.files import read_bucketed
 from tidecount.streaming import jobs
 
 SCHEMA = "line_id bigint, batch_id bigint, sent_at string, value string"
@@ -94,3 +95,18 @@ def test_one_call_counts_all_words_of_a_group():
     later = pd.concat(fn((0,), iter([pd.DataFrame({"_group": 0, "pos": [3, 4], "word": ["c", "b"]})]), state))
     assert list(later["count"]) == [1, 3]
     assert dict(zip(*state.get)) == {"a": 1, "b": 3, "c": 1}
+
+
+def test_event_hour_archive_reads_a_micro_batch_once(spark, tmp_path):
+    src, base = str(tmp_path / "src"), str(tmp_path / "archive")
+    spark.createDataFrame([(1, "2025-06-02T01:00:00Z"), (2, "n/a"), (3, "2025-06-02T02:00:00Z")], "line_id long, sent_at string").write.parquet(src)
+    read = spark.sparkContext.accumulator(0)
+
+    def text(line_id):
+        read.add(1)
+        return f"line {line_id}"
+
+    lines = spark.readStream.schema("line_id long, sent_at string").parquet(src).withColumn("value", F.udf(text, "string")("line_id"))
+    jobs.archive_by_event_hour(lines, base, f"{base}.quarantine", str(tmp_path / "checkpoint"))
+    assert read.value == 3
+    assert read_bucketed(spark, base).count() == 2 and spark.read.parquet(f"{base}.quarantine").count() == 1

@@ -159,6 +159,7 @@ def archive_by_event_hour(
     timed = with_event_time(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # times are parsed once, not for every part of the work below
         bad = batch.filter(F.col("time").isNull()).drop("time", "event_ts")
         write_once(bad, quarantine, f"batch={batch_id}")
         good = batch.filter(F.col("time").isNotNull()).withColumn(
@@ -168,5 +169,6 @@ def archive_by_event_hour(
             good, base, format_utc_seconds("time", HOUR_BUCKET_PATTERN), ["line"], order=["line_id"],
             max_bytes=max_bytes, batch_id=batch_id,
         )
+        batch.unpersist()
 
     return run_available(timed.writeStream.foreachBatch(write_batch), checkpoint)
